@@ -81,7 +81,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 def fraction_count(n: Column, percent: int | Column) -> Column:
     """floor(n * percent / 100) in integer arithmetic (no binary rounding)."""
     p = F.lit(percent) if isinstance(percent, int) else percent
-    return F.floor((n.cast("long") * p.cast("long")) / F.lit(100)).cast("long")
+    x = n.cast("long") * p.cast("long")
+    return ((x - F.pmod(x, F.lit(100))) / F.lit(100)).cast("long")
 
 
 def top_fraction(ranked: DataFrame, percent: int, rank_col: str = "rank") -> DataFrame:
