@@ -80,3 +80,27 @@ def wide_counts(long_counts: DataFrame, key: str, value: str, count_col: str,
     pivoted = known.groupBy(key).pivot("_idx", list(range(len(vocab)))).agg(F.sum(count_col))
     return pivoted.select(key, *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(name)
                                  for i, (_, name) in enumerate(vocab)])
+
+
+def dense_counts(long_counts: DataFrame, key: str, value: str, count_col: str,
+                 vocab: list[tuple[str, str]], out_col: str) -> DataFrame:
+    """Per key, an array of counts in vocabulary order (absent values are 0).
+
+    Each member's known values are gathered into a map before the array is built;
+    the map holds at most one entry per vocabulary value, so its size is bounded
+    by the checked vocabulary size.
+    """
+    check_vocabulary(vocab)
+    if not vocab:
+        return long_counts.select(key, F.array().cast("array<long>").alias(out_col)).distinct()
+    spark = long_counts.sparkSession
+    index = spark.createDataFrame([(v, i) for i, (v, _) in enumerate(vocab)],
+                                  f"`{value}` string, _idx int")
+    known = long_counts.join(F.broadcast(index), value, "inner")
+    per_key = known.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("_idx", F.col(count_col).cast("long"))))
+        .alias("_m"))
+    size = len(vocab)
+    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0).cast("long")))
+    return per_key.select(key, dense.alias(out_col))

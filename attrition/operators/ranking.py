@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 from attrition.session import cut_lineage
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def range_slices(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """``df`` range-partitioned on ``order`` with its slice number in ``_slice``."""
-    sliced = (df.repartitionByRange(_partitions(df, partitions), *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    return cut_lineage(sliced)
+    """``df`` range-partitioned on ``order`` with its slice number in ``_slice``.
+
+    Without an explicit count, adaptive execution may merge neighbouring ranges
+    into fewer partitions; merged ranges stay contiguous and ordered.
+    """
+    parted = (df.repartitionByRange(int(partitions), *order) if partitions
+              else df.repartitionByRange(*order))
+    return cut_lineage(parted.withColumn("_slice", F.spark_partition_id()))
 
 
 def _offsets(sliced: DataFrame, sums: dict[str, Column]) -> DataFrame:

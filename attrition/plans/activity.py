@@ -211,14 +211,9 @@ FROM ids i LEFT JOIN churn_labels l ON i.member_id = l.member_id
 ACTIVITY_COLUMNS = (USAGE_STATS + VISIT_STATS + ["title_count", "title_nunique", "claim_rows"])
 
 
-def member_activity_features_of(tables: MemberTables) -> DataFrame:
-    """Fixed-width member features, zero-filled, with the (unfilled) label."""
-    usage = gaps.gap_statistics(tables.app_usage, prefix="usage")
-    visit_gaps = gaps.gap_statistics(tables.web_visits, prefix="visits")
-    counts = visit_counts_of(tables.web_visits)
-    claim_rows = tables.claims.groupBy("member_id").agg(
-        F.count(F.lit(1)).cast("long").alias("claim_rows"))
-    labels = tables.churn_labels.select("member_id", "churn")
+def activity_features_from_parts(usage: DataFrame, visit_gaps: DataFrame, counts: DataFrame,
+                                 claim_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join per-member parts by member (full outer) and zero-fill the features."""
     out = usage.join(visit_gaps, "member_id", "full").join(counts, "member_id", "full")
     out = out.join(claim_rows, "member_id", "full").join(labels, "member_id", "full")
     filled = []
@@ -228,6 +223,16 @@ def member_activity_features_of(tables: MemberTables) -> DataFrame:
     return out.select("member_id", *filled, F.col("churn").cast("int"))
 
 
+def member_activity_features_of(tables: MemberTables) -> DataFrame:
+    """Fixed-width member features, zero-filled, with the (unfilled) label."""
+    return activity_features_from_parts(
+        gaps.gap_statistics(tables.app_usage, prefix="usage"),
+        gaps.gap_statistics(tables.web_visits, prefix="visits"),
+        visit_counts_of(tables.web_visits),
+        tables.claims.groupBy("member_id").agg(F.count(F.lit(1)).cast("long").alias("claim_rows")),
+        tables.churn_labels.select("member_id", "churn"))
+
+
 def member_activity_features(spark: SparkSession, base: str) -> DataFrame:
     """Usage and visit gap statistics, title counts and claim rows per member."""
     return member_activity_features_of(read_member_tables(spark, base))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +68,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for outputs of one job run.
+    """The output folder of a job: ``<attrition.output.dir>/<name>``.
 
-    Uses ``attrition.output.dir`` when set, else a folder beside the checkpoints.
+    Without that setting the folder sits beside the session's checkpoints. Writers
+    replace its contents, so a rerun overwrites the previous outputs.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "-output"
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
