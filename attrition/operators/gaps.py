@@ -121,7 +121,8 @@ def _summarise(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     some = n_long > 0
     out = agg.select(
         key,
-        F.when(some, na * F.col("ma") / n).otherwise(0.0).alias(f"{prefix}_gap_mean"),
+        F.when(some, F.coalesce(na * F.col("ma"), F.lit(0.0)) / n).otherwise(0.0)
+         .alias(f"{prefix}_gap_mean"),
         F.when(some, F.col("med")).otherwise(0.0).alias(f"{prefix}_gap_median"),
         F.when(F.col("z") > 0, F.lit(0.0)).when(F.col("na") > 0, F.col("mina"))
          .otherwise(0.0).alias(f"{prefix}_gap_min"),
