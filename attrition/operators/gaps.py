@@ -39,36 +39,37 @@ def instants(events: DataFrame, key: str = "member_id", ts: str = "timestamp") -
     return events.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def instant_counts_merge(a: DataFrame, b: DataFrame, key: str = "member_id",
-                         ts: str = "timestamp") -> DataFrame:
-    """Add two instant-count tables (used when rows arrive in batches)."""
-    return a.unionByName(b).groupBy(key, ts).agg(F.sum("_c").alias("_c"))
-
-
 def _bucketed(inst: DataFrame, key: str, ts: str, bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
     """Add the in-bucket previous instant, and the per-bucket boundary table."""
     width = F.lit(int(bucket_seconds) * 1_000_000)
     inst = inst.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / width))
     w = Window.partitionBy(key, "_b").orderBy(ts)
     inst = inst.withColumn("_prev", F.when(F.col(ts).isNotNull(), F.lag(ts).over(w)))
-    buckets = (inst.where(F.col(ts).isNotNull())
-               .groupBy(key, "_b")
-               .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last")))
-    w2 = Window.partitionBy(key).orderBy("_b")
+    # No filter on ts here: it would be pushed below the instant aggregation and
+    # stop both branches from sharing one shuffle. The null bucket sorts first
+    # and has a null ``_last``, so it never supplies a boundary.
+    buckets = inst.groupBy(key, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    w2 = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first())
     bounds = buckets.select(key, "_b", "_first", F.lag("_last").over(w2).alias("_prev_last"))
     return inst, bounds
 
 
 def instant_gaps(inst: DataFrame, key: str = "member_id", ts: str = "timestamp",
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """``(key, ts, _c, gap)``: seconds from the member's previous distinct instant.
+    """Gap rows and the bucketed instant table.
 
-    ``gap`` is null for the member's earliest instant and for a null ``ts``.
+    The gap rows are ``(key, ts, gap)`` once per distinct non-null instant, plus
+    ``(key, null, null)`` for undated instants; ``gap`` is null for the member's
+    earliest instant. The first instant of each bucket comes from the bucket table
+    and the others from the window, combined by a union rather than a join.
     """
     inst, bounds = _bucketed(inst, key, ts, bucket_seconds)
-    joined = inst.join(bounds.select(key, "_b", "_prev_last"), [key, "_b"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    return joined.select(key, ts, "_c", seconds_between(prev, F.col(ts)).alias("gap"))
+    inner = inst.where(F.col("_prev").isNotNull() | F.col(ts).isNull()).select(
+        key, ts, seconds_between(F.col("_prev"), F.col(ts)).alias("gap"))
+    firsts = bounds.where(F.col("_first").isNotNull()).select(
+        key, F.col("_first").alias(ts),
+        seconds_between(F.col("_prev_last"), F.col("_first")).alias("gap"))
+    return inner.unionByName(firsts), inst
 
 
 def _stat_rows(inst: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
@@ -175,9 +176,9 @@ def event_gaps(events: DataFrame, key: str = "member_id", ts: str = "timestamp",
     instant one takes the gap from the earlier time and the others get 0.
     """
     inst = instants(events.select(key, ts).where(F.col(ts).isNotNull()), key, ts)
-    g = instant_gaps(inst, key, ts, bucket_seconds)
-    first = g.select(key, ts, F.col("gap").alias("gap_seconds"))
-    zeros = _expand_zeros(g, key, ts, "_c").withColumnRenamed("gap", "gap_seconds")
+    gaps_, inst = instant_gaps(inst, key, ts, bucket_seconds)
+    first = gaps_.select(key, ts, F.col("gap").alias("gap_seconds"))
+    zeros = _expand_zeros(inst, key, ts, "_c").withColumnRenamed("gap", "gap_seconds")
     return first.unionByName(zeros)
 
 
@@ -190,7 +191,8 @@ def approx_gap_median(events: DataFrame, key: str = "member_id", ts: str = "time
     The rank error is at most n / ``accuracy``; 0 when a member has no gap.
     """
     inst = instants(events.select(key, ts), key, ts)
-    g = instant_gaps(inst, key, ts, bucket_seconds)
-    rows = g.select(key, "gap").unionByName(_expand_zeros(g, key, ts, "_c").select(key, "gap"))
+    gaps_, inst = instant_gaps(inst, key, ts, bucket_seconds)
+    rows = gaps_.select(key, "gap").unionByName(
+        _expand_zeros(inst.where(F.col(ts).isNotNull()), key, ts, "_c").select(key, "gap"))
     return rows.groupBy(key).agg(
         F.coalesce(F.percentile_approx("gap", 0.5, accuracy), F.lit(0.0)).alias(column))
