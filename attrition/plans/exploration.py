@@ -15,8 +15,8 @@ from attrition.operators.ranking import global_rank
 from attrition.operators.stats import arm_counts, pearson, pooled_ztest, shares_within
 from attrition.sources.tables import read_named
 
-WINDOW_START = "2026-03-01 00:00:00"
-WINDOW_END = "2026-06-01 00:00:00"
+WINDOW_START = "2026-03-01 00:00:00+00:00"
+WINDOW_END = "2026-06-01 00:00:00+00:00"
 WINDOW_FIRST_DAY = "2026-03-01"
 WINDOW_LAST_DAY = "2026-05-31"
 
