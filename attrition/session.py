@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "attrition.output.dir"
@@ -87,7 +88,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     would be costly.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing checkpoint files would otherwise compute the plan a
+    # second time after the eager count.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def local_path(path: str) -> str:
