@@ -157,14 +157,17 @@ def gap_statistics(events: DataFrame, key: str = "member_id", ts: str = "timesta
 
 
 def _expand_zeros(df: DataFrame, key: str, ts: str, count_col: str) -> DataFrame:
-    """``count_col - 1`` rows of gap 0 per instant, in bounded-size pieces."""
-    pieces = (df.where(F.col(count_col) > 1)
-              .select(key, ts, count_col,
+    """``count_col - 1`` rows of gap 0 per dated instant, in bounded-size pieces."""
+    # One predicate on the count of dated rows, so no separate ts filter is pushed
+    # down into the shared instant shuffle.
+    dated = F.when(F.col(ts).isNotNull(), F.col(count_col)).otherwise(F.lit(0))
+    pieces = (df.withColumn("_dc", dated).where(F.col("_dc") > 1)
+              .select(key, ts, "_dc",
                       F.explode(F.sequence(F.lit(0).cast("long"),
-                                           F.floor((F.col(count_col) - 2) / _ZERO_CHUNK)))
+                                           F.floor((F.col("_dc") - 2) / _ZERO_CHUNK)))
                       .alias("_k")))
     size = F.least(F.lit(_ZERO_CHUNK).cast("long"),
-                   F.col(count_col) - 1 - F.col("_k") * _ZERO_CHUNK).cast("int")
+                   F.col("_dc") - 1 - F.col("_k") * _ZERO_CHUNK).cast("int")
     return pieces.select(key, ts, F.explode(F.array_repeat(F.lit(0.0), size)).alias("gap"))
 
 
@@ -193,6 +196,6 @@ def approx_gap_median(events: DataFrame, key: str = "member_id", ts: str = "time
     inst = instants(events.select(key, ts), key, ts)
     gaps_, inst = instant_gaps(inst, key, ts, bucket_seconds)
     rows = gaps_.select(key, "gap").unionByName(
-        _expand_zeros(inst.where(F.col(ts).isNotNull()), key, ts, "_c").select(key, "gap"))
+        _expand_zeros(inst, key, ts, "_c").select(key, "gap"))
     return rows.groupBy(key).agg(
         F.coalesce(F.percentile_approx("gap", 0.5, accuracy), F.lit(0.0)).alias(column))
