@@ -13,7 +13,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
 UNBASE = pow(BASE, -1, 2**64)
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 """Texts are hashed in blocks of about so many bytes, which bounds the memory of a task."""
 
 BLANK = np.zeros(256, bool)
@@ -27,7 +27,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, n: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+        table = np.full(max(n, BLOCK_BYTES + 2), base, np.uint64)
         table[0] = 1
         _powers[base] = table = np.multiply.accumulate(table)
     return table

@@ -32,7 +32,7 @@ from attrition.llm.hashing import SubstringHashes, blocks, mixed
 from attrition.session import cut_lineage, work_dir
 
 END_ID = 0
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 LEVEL_ROOM = 2
 """Bits a level has for each key that reaches it."""
 
@@ -84,6 +84,8 @@ CUT_BEFORE = np.zeros(256, bool)
 CUT_BEFORE[[0x20, 0x0A]] = True
 #: Bytes that surely start no white space: other ASCII, and lead bytes of no Unicode blank.
 SOLID = np.array([0x21 <= b < 0x7F or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
+#: Bytes of words that can stand on a line of their own: solid, and in no special token.
+PLAIN = SOLID & (np.arange(256) != ord("<")) | (np.arange(256) >= 0x80) & (np.arange(256) < 0xC0)
 LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
 MARK = np.isin(np.arange(256), list(b",.;:!?"))
 
@@ -109,19 +111,25 @@ class WordEncoder:
         self._starts = np.zeros(1, np.int64)
         self._lengths = np.ones(1, np.int64)
 
-    def _encode_new(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The ids of each piece. Plain words go through the tokenizer as the lines of one text."""
-        texts = [piece.decode() for piece in pieces]
-        plain = [len(text.split()) == 1 and text.lstrip(" ") == text.strip() and text[:2] != "  "
-                 and len(self._line_end) == 1 and "<|" not in text for text in texts]
-        lines = "\n".join(text for text, ok in zip(texts, plain) if ok)
-        ids = np.array(self._tokenizer.encode(lines, add_special_tokens=False).ids, self.dtype)
-        parts = iter(np.split(ids, np.flatnonzero(ids == self._line_end[0])))
-        first = next(parts)
-        found = iter([first, *(part[1:] for part in parts)])
-        odd = iter(self._tokenizer.encode_batch([text for text, ok in zip(texts, plain) if not ok],
-                                                add_special_tokens=False))
-        return [next(found) if ok else np.array(next(odd).ids, self.dtype) for ok in plain]
+    def _encode_lines(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, which go through the tokenizer as the lines of one text."""
+        text = b"\n".join(words).decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        ends = ids == self._line_end[0]
+        return ids[~ends], np.diff(np.concatenate(([-1], np.flatnonzero(ends), [len(ids)]))) - 1
+
+    def _learn(self, hashes: list[int], pieces: list[bytes], plain: np.ndarray) -> None:
+        """Encode new pieces and keep them, plain words first."""
+        order = np.argsort(~plain, kind="stable").tolist()
+        n = int(plain.sum())
+        ids, lengths = self._encode_lines([pieces[i] for i in order[:n]]) if n else (self._ids[:0], self._starts[:0])
+        rest = [np.array(e.ids, self.dtype) for e in self._tokenizer.encode_batch_fast(
+            [pieces[i].decode() for i in order[n:]], add_special_tokens=False)]
+        lengths = np.append(lengths, [len(x) for x in rest]).astype(np.int64)
+        self._slots.update(zip([hashes[i] for i in order], range(len(self._starts), len(self._starts) + len(order))))
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
+        self._lengths = np.append(self._lengths, lengths)
+        self._ids = np.concatenate((self._ids, ids, *rest))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids with END_ID after each text, and how many each text has."""
@@ -143,14 +151,12 @@ class WordEncoder:
         get, keys = self._slots.get, hashes.tolist()
         slots = [get(key, -1) for key in keys]
         if new := [i for i, slot in enumerate(slots) if slot < 0]:
-            raw = data.tobytes()
-            ids = self._encode_new([raw[starts[s]:ends[s]] for s in sample[new]])
-            lengths = np.array([len(x) for x in ids])
-            for slot, i in enumerate(new, len(self._starts)):
-                slots[i] = self._slots[keys[i]] = slot
-            self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
-            self._lengths = np.append(self._lengths, lengths)
-            self._ids = np.concatenate((self._ids, *ids))
+            raw, first, last = data.tobytes(), starts[sample[new]], ends[sample[new]]
+            unsure = np.concatenate(([0], np.cumsum(~PLAIN[data])))
+            plain = (unsure[last] == unsure[first + 1]) & (PLAIN[data[first]] | (data[first] == 0x20) & (last > first + 1))
+            self._learn([keys[i] for i in new], [raw[s:e] for s, e in zip(first.tolist(), last.tolist())],
+                        plain & (len(self._line_end) == 1))
+            slots = [slot if slot >= 0 else get(key) for slot, key in zip(slots, keys)]
         # Slot 0, the end mark, goes after the last piece of each text.
         order = np.insert(np.array(slots, np.int64)[which], np.searchsorted(starts, text_ends), 0)
         lengths = self._lengths[order]
@@ -263,7 +269,8 @@ def read_shards(shards: DataFrame) -> DataFrame:
                     "doc_id": pa.array(keys, mask=~known), "start": offsets[:-1].astype(np.int64) + row["start"],
                     "n_tokens": np.diff(offsets).astype(np.int64), "ids_crc32": pa.array(crcs, pa.int64())})
 
-    spread = shards.select("path", "start", "shard").repartition("shard")
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shards.select("path", "start", "shard").repartition(tasks, "shard")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
