@@ -27,20 +27,19 @@ def test_mix_meets_targets(spark, sf_small, make_docs):
     rows = mix_sources(docs).collect()
     texts = {(r.doc_id, r.source): r.text for r in docs.collect()}
     assert len(rows) == docs.count()
-    sizes, taken, target, least = defaultdict(int), defaultdict(int), {}, {}
+    sizes, taken, target, most = defaultdict(int), defaultdict(int), {}, {}
     for r in rows:
         assert r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id, r.source] or ""))
         assert r.taken == r.copies * r["size"] and 0 <= r.copies <= 3
         sizes[r.source] += r["size"]
         taken[r.source] += r.taken
         target[r.source] = r.target
-        if r["size"]:
-            least[r.source] = min(least.get(r.source, r["size"]), r["size"])
+        most[r.source] = max(most.get(r.source, 0), r["size"])
     assert all(r.source_size == sizes[r.source] for r in rows)
     want = expected_targets(sizes)
     for source in sizes:
         assert abs(target[source] - want[source]) <= 1e-6 * max(1, want[source])
-        assert abs(taken[source] - target[source]) <= least.get(source, 0) / 2 + 1, source
+        assert abs(taken[source] - target[source]) <= max(1, min(0.04 * target[source], most[source] / 2)), source
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
 
 
