@@ -93,10 +93,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_copies:
     ``taken`` (words, copies counted) of each row of ``docs``, with its ``source`` and
     ``copies`` (0 to ``max_copies``). Which documents of a size get the further copy depends on
     a hash of their ids alone, so reruns agree. Rows with a null source are a source of their
-    own; rows without words are kept once where their source is kept whole, and weigh nothing.
+    own. Rows without words are kept once and weigh nothing. ``row_key`` is a hash of id and text.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
+    sized = cut_lineage(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("row_key")))
     step = F.pow(F.lit(2.0), F.greatest(F.length(F.bin("size")) - CELL_DIGITS, F.lit(0)))
     celled = sized.withColumn("cell", (F.floor(F.col("size") / step) * step).cast("long"))
     cells = celled.groupBy("source", "cell").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
@@ -116,7 +116,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_copies:
     copies = (F.floor(F.col("_quota") / F.col("_here"))
               + (F.col("_place") <= F.pmod(F.col("_quota"), F.col("_here"))).cast("int")).cast("int")
     return dealt.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).cast("long").alias("taken"),
-                        "source", copies.alias("copies"))
+                        "source", copies.alias("copies"), "row_key")
+
+
+def copy_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_copies: int = 3) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it: its columns and no others.
+
+    Rows with the same id and text share their copies evenly. The mix is rounded to whole
+    documents, so a row may be left out altogether.
+    """
+    taken = mix_sources(docs, weights, max_copies).groupBy(F.col("row_key").alias("_row_key")).agg(
+        F.sum("copies").alias("_all"), F.count(F.lit(1)).alias("_rows"))
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(taken, "_row_key")
+    place = F.row_number().over(Window.partitionBy("_row_key").orderBy(F.lit(0)))
+    copies = F.floor(F.col("_all") / F.col("_rows")) + (F.col("_place") <= F.pmod("_all", "_rows")).cast("int")
+    counted = keyed.withColumn("_place", place).withColumn("_copies", copies.cast("int")).where("_copies > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -95,11 +95,14 @@ def _postings(classes: DataFrame) -> DataFrame:
     return keyed.mapInArrow(rarest, "key long, node long")
 
 
+def _collisions(x: str, y: str) -> Column:
+    return F.aggregate(F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, hit: n + hit)
+
+
 def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose signatures agree in at least MATCHES coordinates."""
     left, right = (classes.select(F.col("node").alias(side), F.col("signature").alias(f"_{side}")) for side in "ab")
-    same = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, hit: n + hit)
-    return pairs.join(left, "a").join(right, "b").where(same >= MATCHES).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_collisions("_a", "_b") >= MATCHES).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -157,18 +160,20 @@ def _to_leaders(labelled: DataFrame, turn: int) -> DataFrame:
                   F.col("node"), F.col("_lead.node"))
 
 
-def _across(labelled: DataFrame) -> DataFrame:
-    """From each list: every pair of classes in different components.
+def _across(labelled: DataFrame, classes: DataFrame) -> DataFrame:
+    """From each list: the pairs of classes in different components that agree enough.
 
-    The classes outside the list's largest component meet all others, so that the cost follows
-    the pairs that come out and not the square of the list.
+    The classes outside the list's largest component meet all others, so that no time goes into
+    pairs within it. Collisions are counted as the classes meet.
     """
     sizes = labelled.groupBy("key", "component").count()
     largest = (sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("_most"), F.count(F.lit(1)).alias("_n"))
                .where("_n > 1").select("key", F.col("_most.component").alias("_main")))
-    open_ = labelled.join(largest, "key")
-    few = open_.where("component != _main").select("key", F.col("node").alias("_x"), F.col("component").alias("_cx"))
-    return _pairs(few.join(open_, (few["key"] == open_["key"]) & (F.col("_cx") != F.col("component"))), F.col("_x"), F.col("node"))
+    open_ = labelled.join(largest, "key").join(classes.select("node", "signature"), "node")
+    few = open_.where("component != _main").select(
+        F.col("key").alias("_key"), F.col("node").alias("_x"), F.col("component").alias("_cx"), F.col("signature").alias("_sx"))
+    meet = (F.col("key") == F.col("_key")) & (F.col("_cx") != F.col("component")) & (_collisions("_sx", "signature") >= MATCHES)
+    return _pairs(few.join(open_, meet), F.col("_x"), F.col("node"))
 
 
 def _pairs(rows: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -195,8 +200,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tried = links = known = None
     for turn in range(STAR_ROUNDS + 1):
         labelled = _labelled(postings, known)
-        met = _to_leaders(labelled, turn) if turn < STAR_ROUNDS else _across(labelled)
-        pairs = cut_lineage(_agreeing(met if tried is None else met.join(tried, ["a", "b"], "left_anti"), classes))
+        met = _agreeing(_to_leaders(labelled, turn), classes) if turn < STAR_ROUNDS else _across(labelled, classes)
+        pairs = cut_lineage(met if tried is None else met.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = classes.join(nodes, "node").select("node", "row_key")
@@ -222,9 +227,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     alone = groups.where("component is null").select("row_key", F.lit(False).alias("_group"))
     first = groups.where("component is not null").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
-    chosen = alone.union(first.select("row_key", F.lit(True))).distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(chosen, "row_key")
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    chosen = alone.union(first.select("row_key", F.lit(True))).distinct().withColumnRenamed("row_key", "_row_key")
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(chosen, "_row_key")
+    copy = F.row_number().over(Window.partitionBy("_row_key").orderBy(F.lit(0)))
     return keyed.withColumn("_copy", copy).where("_copy = 1 or not _group").select(*docs.columns)
 
 

@@ -1,7 +1,7 @@
 import re
 from collections import defaultdict
 
-from attrition.llm.mixing import mix_sources
+from attrition.llm.mixing import copy_documents, mix_sources
 
 
 def expected_targets(sizes, weights=(5, 2, 1)):
@@ -54,3 +54,11 @@ def test_hot_sizes_are_split_evenly(make_docs):
 def test_empty_and_wordless(make_docs):
     assert mix_sources(make_docs([(1, "a")]).limit(0)).count() == 0
     assert [r.taken for r in mix_sources(make_docs([(1, None), (2, " ")])).collect()] == [0, 0]
+
+
+def test_documents_are_copied_as_planned(make_docs):
+    docs = make_docs([(i, "a b c d " * (i % 7 + 1), "x" if i % 3 else "y") for i in range(90)] + [(4, "a b c d " * 5, "x"), (200, None)])
+    docs = docs.selectExpr("*", "'mine' AS size", "1 AS row_key")
+    planned = sum(r.copies for r in mix_sources(docs).collect())
+    copied = copy_documents(docs)
+    assert copied.columns == docs.columns and copied.count() == planned

@@ -55,8 +55,8 @@ def test_same_as_all_pairs(spark, sf_small, make_docs):
 
 def test_one_of_each_group_stays(make_docs):
     docs = make_docs([(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "A b c d e f g"), (3, None), (4, ""), (None, "x y"), (5, "x y")])
-    kept = without_near_duplicates(docs.selectExpr("*", "1 AS component"))
-    assert kept.columns[-1] == "component"
+    kept = without_near_duplicates(docs.selectExpr("*", "1 AS row_key", "1 AS component"))
+    assert kept.columns[-2:] == ["row_key", "component"]
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5"]
     assert near_duplicates(docs.limit(0)).count() == 0
 
