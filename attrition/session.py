@@ -88,9 +88,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     would be costly.
     """
     checkpoint_dir(df.sparkSession)
-    # Persist first: writing checkpoint files would otherwise compute the plan a
-    # second time after the eager count.
+    # Fill the cache first: the plan is then computed once, and the checkpoint knows its
+    # size, so that joins with a small one need no shuffle.
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
