@@ -30,7 +30,9 @@ PREFIX = COORDINATES - MATCHES + 1
 CELLS = 1 << 18
 """Cells that count posting keys to tell common from rare ones. Their number is fixed, and what
 they count only orders the keys: it can't change which pairs are found."""
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
+ROW_CELLS = 1 << 19
+"""Cells of row keys that say which texts may be wanted; at most so many numbers are broadcast."""
 
 SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -105,6 +107,14 @@ def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_collisions("_a", "_b") >= MATCHES).select("a", "b")
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the wanted rows (node, row_key). Most other texts aren't shuffled."""
+    cells = wanted.select(F.pmod("row_key", F.lit(ROW_CELLS)).alias("cell")).distinct()
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
+    likely = keyed.withColumn("cell", F.pmod("row_key", F.lit(ROW_CELLS))).join(F.broadcast(cells), "cell", "left_semi")
+    return likely.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a similarity of at least ``percent``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,10 +214,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         pairs = cut_lineage(met if tried is None else met.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = classes.join(nodes, "node").select("node", "row_key")
-        texts = (docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(wanted, "row_key")
-                 .dropDuplicates(["node"]))
-        found = cut_lineage(_confirmed(pairs, texts, width, percent))
+        wanted = cut_lineage(classes.join(nodes, "node").select("node", "row_key"))
+        found = cut_lineage(_confirmed(pairs, _texts_of(wanted, docs), width, percent))
         links = found if links is None else links.union(found)
         known = components(links)
 
