@@ -7,7 +7,7 @@ and the common keys of boilerplate are skipped. Pairs that meet have their colli
 the whole signature, and pairs with enough are confirmed on the full sets.
 
 A group of many near copies would meet in all its pairs. So each posting list first links its
-classes to one of them; only classes which that leaves in different components are then compared
+classes to the one most like the others; only classes which that leaves in different components are then compared
 with each other. Nothing that could join two components is left out.
 """
 
@@ -30,7 +30,6 @@ PREFIX = COORDINATES - MATCHES + 1
 CELLS = 1 << 18
 """Cells that count posting keys to tell common from rare ones. Their number is fixed, and what
 they count only orders the keys: it can't change which pairs are found."""
-STAR_ROUNDS = 1
 ROW_CELLS = 1 << 19
 """Cells of row keys that say which texts may be wanted; at most so many numbers are broadcast."""
 
@@ -77,7 +76,10 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``key`` and ``node``: each class under its PREFIX rarest coordinate values."""
+    """``key``, ``node`` and ``weight``: each class under its PREFIX rarest coordinate values.
+
+    The weight is how common all its values are: the original of many near copies has the most.
+    """
     keys = F.transform("signature", lambda value, i: F.xxhash64(i, value))
     keyed = classes.select("node", keys.alias("keys"))
     counted = (keyed.select(F.explode("keys").alias("key")).groupBy(F.pmod("key", F.lit(CELLS)).alias("cell")).count())
@@ -89,12 +91,14 @@ def _postings(classes: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 keys = np.asarray(batch.column(1).flatten()).reshape(-1, COORDINATES)
-                order = np.lexsort((keys, counts[keys % CELLS]), 1)[:, :PREFIX]
+                common = counts[keys % CELLS]
+                order = np.lexsort((keys, common), 1)[:, :PREFIX]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.take_along_axis(keys, order, 1).ravel()),
-                    pa.array(np.repeat(np.asarray(batch.column(0)), PREFIX))], names=["key", "node"])
+                    pa.array(np.repeat(np.asarray(batch.column(0)), PREFIX)), pa.array(np.repeat(common.sum(1), PREFIX))],
+                    names=["key", "node", "weight"])
 
-    return keyed.mapInArrow(rarest, "key long, node long")
+    return keyed.mapInArrow(rarest, "key long, node long, weight long")
 
 
 def _collisions(x: str, y: str) -> Column:
@@ -157,13 +161,12 @@ def _labelled(postings: DataFrame, known: DataFrame | None) -> DataFrame:
     """Postings with each class's ``component`` so far."""
     if known is None:
         return postings.withColumn("component", F.col("node"))
-    return postings.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    return postings.join(known, "node", "left").select("key", "node", "weight", F.coalesce("component", "node").alias("component"))
 
 
-def _to_leaders(labelled: DataFrame, turn: int) -> DataFrame:
-    """From each list with several components: its classes, paired with one of them."""
-    order = F.xxhash64("node", F.lit(turn))
-    leaders = (labelled.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("_lead"),
+def _to_leaders(labelled: DataFrame) -> DataFrame:
+    """From each list with several components: its classes, paired with the one of most weight."""
+    leaders = (labelled.groupBy("key").agg(F.max(F.struct("weight", "node", "component")).alias("_lead"),
                                            F.min("component").alias("_low"), F.max("component").alias("_high"))
                .where("_low < _high"))
     return _pairs(labelled.join(leaders, "key").where(F.col("component") != F.col("_lead.component")),
@@ -207,17 +210,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = postings.groupBy("key").count().where("count > 1").select("key")
     postings = cut_lineage(postings.join(shared, "key"))
 
-    tried = links = known = None
-    for turn in range(STAR_ROUNDS + 1):
-        labelled = _labelled(postings, known)
-        met = _agreeing(_to_leaders(labelled, turn), classes) if turn < STAR_ROUNDS else _across(labelled, classes)
-        pairs = cut_lineage(met if tried is None else met.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.union(pairs)
+    def linked(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = cut_lineage(classes.join(nodes, "node").select("node", "row_key"))
-        found = cut_lineage(_confirmed(pairs, _texts_of(wanted, docs), width, percent))
-        links = found if links is None else links.union(found)
-        known = components(links)
+        return cut_lineage(_confirmed(pairs, _texts_of(wanted, docs), width, percent))
+
+    met = cut_lineage(_agreeing(_to_leaders(_labelled(postings, None)), classes))
+    links = linked(met)
+    rest = _across(_labelled(postings, components(links)), classes).join(met, ["a", "b"], "left_anti")
+    known = components(links.union(linked(cut_lineage(rest))))
 
     grouped = sketches.drop("signature").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))
