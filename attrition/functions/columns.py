@@ -90,4 +90,4 @@ def feature_name(kind: str | Column, value: str | Column) -> Column:
     slug = F.regexp_replace(F.regexp_replace(v, "[^A-Za-z0-9]+", "_"), "^_+|_+$", "")
     slug = F.substring(slug, 1, 40)
     return F.concat_ws("_", k, F.when(slug == "", F.lit("x")).otherwise(slug),
-                       F.substring(F.md5(v), 1, 10))
+                       F.md5(v))

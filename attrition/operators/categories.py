@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from attrition.functions.columns import feature_name
 
-MAX_VOCABULARY = 5000
-
 
 def category_counts(df: DataFrame, key: str, value: str, count_col: str) -> DataFrame:
     """Rows per (key, non-null value); exact duplicates each count."""
@@ -37,9 +35,10 @@ def distinct_values(df: DataFrame, key: str, value: str, count_col: str,
 
 
 def approx_distinct_values(df: DataFrame, key: str, value: str, column: str,
-                           rsd: float = 0.01) -> DataFrame:
-    """Per key: HyperLogLog++ estimate of distinct non-null values (bounded memory)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias(column))
+                           log_buckets: int = 13) -> DataFrame:
+    """Per key: estimate of distinct non-null values from a sketch that stays small for few values."""
+    sketch = F.hll_sketch_agg(value, log_buckets)
+    return df.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias(column))
 
 
 def vocabulary(df: DataFrame, value: str, kind: str) -> DataFrame:
@@ -49,11 +48,8 @@ def vocabulary(df: DataFrame, value: str, kind: str) -> DataFrame:
                          feature_name(F.lit(kind), F.col("value")).alias("column_name"))
 
 
-def check_vocabulary(pairs: list[tuple[str, str]], limit: int = MAX_VOCABULARY) -> None:
-    """Fail clearly when a vocabulary is too wide or two names clash ignoring case."""
-    if len(pairs) > limit:
-        raise ValueError(f"vocabulary has {len(pairs)} values, above the limit {limit}; "
-                         "use the long-form counts instead of wide columns")
+def check_vocabulary(pairs: list[tuple[str, str]]) -> None:
+    """Fail clearly when two column names clash ignoring case."""
     seen: dict[str, str] = {}
     for value, name in pairs:
         low = name.lower()
@@ -62,45 +58,21 @@ def check_vocabulary(pairs: list[tuple[str, str]], limit: int = MAX_VOCABULARY)
         seen[low] = value
 
 
-def wide_counts(long_counts: DataFrame, key: str, value: str, count_col: str,
-                vocab: list[tuple[str, str]]) -> DataFrame:
-    """One column per vocabulary value, named from the vocabulary; absent pairs are 0.
-
-    Values are mapped to their vocabulary position through a broadcast join (the
-    vocabulary is at most ``MAX_VOCABULARY`` rows, checked at fit time); values
-    outside it drop out before the pivot.
-    """
-    check_vocabulary(vocab)
-    if not vocab:
-        return long_counts.select(key).distinct()
-    spark = long_counts.sparkSession
-    index = spark.createDataFrame([(v, i) for i, (v, _) in enumerate(vocab)],
-                                  f"`{value}` string, _idx int")
-    known = long_counts.join(F.broadcast(index), value, "inner")
-    pivoted = known.groupBy(key).pivot("_idx", list(range(len(vocab)))).agg(F.sum(count_col))
-    return pivoted.select(key, *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(name)
-                                 for i, (_, name) in enumerate(vocab)])
-
-
 def dense_counts(long_counts: DataFrame, key: str, value: str, count_col: str,
                  vocab: list[tuple[str, str]], out_col: str) -> DataFrame:
     """Per key, an array of counts in vocabulary order (absent values are 0).
 
-    Each member's known values are gathered into a map before the array is built;
-    the map holds at most one entry per vocabulary value, so its size is bounded
-    by the checked vocabulary size.
+    Every key of ``long_counts`` gets a row, also when the vocabulary has none of its values.
+    The vocabulary is joined as a table, which the planner broadcasts where it is small.
     """
-    check_vocabulary(vocab)
     if not vocab:
         return long_counts.select(key, F.array().cast("array<long>").alias(out_col)).distinct()
     spark = long_counts.sparkSession
     index = spark.createDataFrame([(v, i) for i, (v, _) in enumerate(vocab)],
                                   f"`{value}` string, _idx int")
-    known = long_counts.join(F.broadcast(index), value, "inner")
-    per_key = known.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("_idx", F.col(count_col).cast("long"))))
-        .alias("_m"))
-    size = len(vocab)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+    entry = F.when(F.col("_idx").isNotNull(), F.struct("_idx", F.col(count_col).cast("long")))
+    per_key = long_counts.join(index, value, "left").groupBy(key).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(vocab) - 1)),
                         lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0).cast("long")))
     return per_key.select(key, dense.alias(out_col))

@@ -18,8 +18,9 @@ from attrition.operators import metrics, targeting
 from attrition.operators.model import RankerSettings, score, train_ranker
 from attrition.operators.ranking import global_rank, top_fraction
 from attrition.plans import standin
+from attrition.plans.activity import vocabularies_of
 from attrition.plans.features import (DEFAULT_COMPONENTS, FeatureModel, basis_df, fit_basis,
-                                      fit_features, fit_vocabularies, text_vector_rows)
+                                      fit_features, text_vector_rows)
 from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MemberTables, read_member_tables, read_text_vectors
 from attrition.sources.writers import write_ranked_csv, write_text_lines
@@ -50,11 +51,11 @@ class FittedRanker:
 
 def fit_ranker(tables: MemberTables, vectors: DataFrame,
                settings: RankerSettings = RankerSettings(),
-               n_components: int = DEFAULT_COMPONENTS) -> FittedRanker:
+               n_components: int = DEFAULT_COMPONENTS) -> tuple[FittedRanker, DataFrame]:
     features = fit_features(tables, vectors, n_components)
     table = cut_lineage(features.vectors(tables, vectors).where(F.col("churn").isNotNull()))
     model = train_ranker(table, None, "churn", settings)
-    return FittedRanker(features, model)
+    return FittedRanker(features, model), table
 
 
 def _sets(spark: SparkSession, base: str):
@@ -66,9 +67,7 @@ def _sets(spark: SparkSession, base: str):
 
 def feature_vocabularies_to(spark: SparkSession, base: str, model_dir: str) -> DataFrame:
     tables = read_member_tables(spark, base)
-    codes, titles = fit_vocabularies(tables)
-    fm = FeatureModel(codes, titles, None, 0)
-    fm.save(spark, model_dir)
+    vocabularies_of(tables.claims, tables.web_visits).write.mode("overwrite").parquet(f"{model_dir}/vocabulary")
     return spark.read.parquet(f"{model_dir}/vocabulary")
 
 
@@ -110,7 +109,7 @@ def reduced_visit_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Per member and component: mean and sample deviation of the projected vectors."""
     tables, vectors, basis, width = _fitted_basis(spark, base)
     fm = FeatureModel([], [], basis, width)
-    proj = fm.projected_texts(tables.web_visits, vectors)
+    proj = fm.projected_texts(vectors)
     per_visit = (emb.with_visit_text(tables.web_visits.select("member_id", "title", "description"))
                  .select("member_id", "text").join(proj, "text", "inner"))
     return emb.pooled_long(emb.pool_vectors(per_visit.select("member_id", "vector")),
@@ -157,10 +156,9 @@ def train_ranker_job(spark: SparkSession, base: str) -> DataFrame:
 def train_ranker_to(spark: SparkSession, base: str, model_dir: str) -> DataFrame:
     tables = read_member_tables(spark, base)
     vectors = read_text_vectors(spark, base)
-    fitted = fit_ranker(tables, vectors)
+    fitted, table = fit_ranker(tables, vectors)
     fitted.save(spark, model_dir)
-    scored = fitted.score(tables, vectors)
-    return scored.where(F.col("churn").isNotNull()).select("member_id", "churn", "score")
+    return score(fitted.model, table, ["member_id", "churn"])
 
 
 def validation_scores(tables: MemberTables, vectors: DataFrame,
@@ -174,9 +172,10 @@ def validation_scores(tables: MemberTables, vectors: DataFrame,
                               for t in ("app_usage", "web_visits", "claims", "churn_labels")))
 
     train_t, valid_t = side_tables("train"), side_tables("validation")
-    fitted = fit_ranker(train_t, vectors, settings)
-    scored = (fitted.score(train_t, vectors).withColumn("split", F.lit("train"))
-              .unionByName(fitted.score(valid_t, vectors).withColumn("split", F.lit("validation"))))
+    fitted, table = fit_ranker(train_t, vectors, settings)
+    keep = ["member_id", "churn", "score"]
+    scored = (score(fitted.model, table, keep[:2]).withColumn("split", F.lit("train"))
+              .unionByName(fitted.score(valid_t, vectors).select(keep).withColumn("split", F.lit("validation"))))
     out = scored.where(F.col("churn").isNotNull()).select(
         "member_id", "split", F.col("churn").cast("int"), "score")
     return cut_lineage(out)
@@ -187,12 +186,9 @@ def side_metrics(scored: DataFrame) -> DataFrame:
     out = None
     for name in ("train", "validation"):
         part = scored.where(F.col("split") == name)
-        auc = metrics.roc_auc(part).select(F.lit("auc").alias("label"), F.lit(None).cast("double")
-                                           .alias("precision"), F.lit(None).cast("double")
-                                           .alias("recall"), F.col("auc").alias("f1"),
-                                           F.col("members").alias("support"))
+        auc = metrics.roc_auc(part).select(F.lit("auc").alias("label"), "auc", F.col("members").alias("support"))
         rep = metrics.classification_report(part.withColumn("predicted", metrics.threshold()))
-        block = auc.unionByName(rep).withColumn("split", F.lit(name))
+        block = rep.unionByName(auc, allowMissingColumns=True).withColumn("split", F.lit(name))
         out = block if out is None else out.unionByName(block)
     return out
 
@@ -217,16 +213,9 @@ def choose_outreach_share(spark: SparkSession, base: str) -> DataFrame:
     return targeting.mark_best(targeting.cost_curve(ranked))
 
 
-def test_members(test: MemberTables) -> DataFrame:
-    ids = (test.app_usage.select("member_id").unionByName(test.web_visits.select("member_id"))
-           .unionByName(test.claims.select("member_id"))
-           .unionByName(test.churn_labels.select("member_id")))
-    return ids.distinct()
-
-
 def score_test(spark: SparkSession, base: str, settings: RankerSettings = RankerSettings()):
     train, test, vectors = _sets(spark, base)
-    fitted = fit_ranker(train, vectors, settings)
+    fitted, _ = fit_ranker(train, vectors, settings)
     scored = fitted.score(test, vectors)
     return fitted, cut_lineage(scored)
 

@@ -70,14 +70,14 @@ class FeatureModel:
     # Parts are joined by member as a few array columns, which keeps rows narrow
     # and code generation on; named columns are produced once, at the end.
 
-    def projected_texts(self, visits: DataFrame, vectors: DataFrame) -> DataFrame:
-        """``(text, vector)`` with every distinct visit text projected once."""
-        rows = text_vector_rows(visits, vectors)
-        return rows.select("text", emb.project("vector", self.basis).alias("vector"))
+    def projected_texts(self, vectors: DataFrame) -> DataFrame:
+        """``(text, vector)`` with every text of the lookup table projected once."""
+        known = vectors.where(F.col("vector").isNotNull()).dropDuplicates(["text"])
+        return known.select("text", emb.project("vector", self.basis).alias("vector"))
 
     def embedding_part(self, visits: DataFrame, vectors: DataFrame) -> DataFrame:
         """``(member_id, _emb)``: pooled mean and deviation per component, interleaved."""
-        proj = self.projected_texts(visits, vectors)
+        proj = self.projected_texts(vectors)
         per_visit = (emb.with_visit_text(visits.select("member_id", "title", "description"))
                      .select("member_id", "text").join(proj, "text", "inner"))
         pooled = emb.pool_vectors(per_visit.select("member_id", "vector"))
@@ -127,6 +127,8 @@ class FeatureModel:
         usage = gaps.gap_statistics(tables.app_usage, prefix="usage")
         codes = cat.dense_counts(claim_code_counts_of(tables.claims), "member_id", "icd_code",
                                  "claims", self.codes, "_codes")
+        # Members whose codes are all null have no counts, but they are members all the same.
+        codes = tables.claims.select("member_id").distinct().join(codes, "member_id", "left")
         labels = tables.churn_labels.select("member_id", *LABEL_FIELDS)
         out = visits.join(usage, "member_id", "full").join(codes, "member_id", "full")
         out = out.join(labels, "member_id", "full")

@@ -45,14 +45,10 @@ def test_vocabulary_and_counts(spark):
                    cat.vocabulary(claims, "icd_code", "icd_code").collect())
     assert [v for v, _ in vocab] == ["E11.9", "I10"]
     long = cat.category_counts(claims, "member_id", "icd_code", "claims")
-    wide = cat.wide_counts(long, "member_id", "icd_code", "claims", vocab).toPandas().set_index("member_id")
-    assert wide.loc[1].tolist() == [2, 0] and wide.loc[2].tolist() == [0, 1]
-    dense = cat.dense_counts(long, "member_id", "icd_code", "claims", vocab, "v").toPandas()
-    assert dict(zip(dense.member_id, dense.v.map(list)))[1] == [2, 0]
-    unseen = spark.createDataFrame([(4, "Z71.3")], "member_id long, icd_code string")
-    new = cat.wide_counts(cat.category_counts(unseen, "member_id", "icd_code", "claims"),
-                          "member_id", "icd_code", "claims", vocab)
-    assert new.columns == ["member_id"] + [n for _, n in vocab] and new.count() == 0
+    dense = cat.dense_counts(long, "member_id", "icd_code", "claims", vocab, "v").collect()
+    assert {r.member_id: r.v for r in dense} == {1: [2, 0], 2: [0, 1]}
+    unseen = cat.category_counts(spark.createDataFrame([(4, "Z71.3")], claims.schema), "member_id", "icd_code", "claims")
+    assert cat.dense_counts(unseen, "member_id", "icd_code", "claims", vocab, "v").first().v == [0, 0]
 
 
 def test_names_distinct_ignoring_case(spark):
