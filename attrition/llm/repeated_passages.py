@@ -91,10 +91,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-    parts = cut_lineage(placed.mapInArrow(_strings(_all_stand_ins), "place long, hash long"))
+    parts = placed.mapInArrow(_strings(_all_stand_ins), "place long, hash long")
     wanted = _by_place(parts, later_only=False)
-    strings = cut_lineage(placed.join(wanted, "place").select("place", "text", "known")
-                          .mapInArrow(_strings(_strings_of), "place long, hash long"))
+    shared = cut_lineage(placed.join(wanted, "place").select("place", "text", "known"))
+    strings = shared.mapInArrow(_strings(_strings_of), "place long, hash long")
     repeated = _by_place(strings, later_only=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
