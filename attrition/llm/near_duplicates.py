@@ -4,7 +4,8 @@ Documents with the same shingle set form a class, and classes are compared by si
 signature coordinate and its value is a posting key. Two sets that agree in at least MATCHES of the
 COORDINATES must share one of their COORDINATES - MATCHES + 1 rarest keys, so only those are posted,
 and the common keys of boilerplate are skipped. Pairs that meet have their collisions counted over
-the whole signature, and pairs with enough are confirmed on the full sets.
+the whole signature, and pairs with enough are confirmed on the full sets. A bitmap of each set rules
+out most other pairs before that: two sets differ in at least as many shingles as their bitmaps in bits.
 
 A group of many near copies would meet in all its pairs. So each posting list first links its
 classes to the one most like the others; only classes which that leaves in different components are then compared
@@ -30,6 +31,8 @@ PREFIX = COORDINATES - MATCHES + 1
 CELLS = 1 << 18
 """Cells that count posting keys to tell common from rare ones. Their number is fixed, and what
 they count only orders the keys: it can't change which pairs are found."""
+BITS = 1024
+"""Bits of a set's bitmap; each says whether an odd number of its shingles fall on it."""
 ROW_CELLS = 1 << 19
 """Cells of row keys that say which texts may be wanted; at most so many numbers are broadcast."""
 
@@ -49,8 +52,14 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(flat * seed, starts).astype(np.uint32).view(np.int32) for seed in SEEDS], 1)
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of BITS / 64 numbers for each set."""
+    odd = [np.bincount((s % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1 for s in sets]
+    return np.packbits(np.array(odd, np.uint8), 1).view(np.int64)
+
+
 def _sketched(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, row_key, n_shingles, node (a hash of the shingle set) and signature of each row."""
+    """doc_id, row_key, n_shingles, node (a hash of the shingle set), signature and bits of each row."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or b"" for text in batch.column(2).cast(pa.binary()).to_pylist()]
@@ -60,19 +69,21 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
                 some = sizes > 0
                 nodes = np.zeros(len(sets), np.uint64)
                 marks = np.full((len(sets), COORDINATES), 0, np.int32)
+                bits = np.zeros((len(sets), BITS // 64), np.int64)
                 if some.any():
                     full = [s for s in sets if len(s)]
                     nodes[some] = [mixed(s + np.uint64(len(s))).sum() for s in full]
                     marks[some] = signatures(full)
+                    bits[some] = bitmaps(full)
                 rows = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(nodes.view(np.int64), mask=~some),
-                    pa.ListArray.from_arrays(np.arange(0, marks.size + 1, COORDINATES, dtype=np.int32), marks.ravel())],
-                    names=["doc_id", "row_key", "n_shingles", "node", "signature"])
+                    *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel()) for x in (marks, bits))],
+                    names=["doc_id", "row_key", "n_shingles", "node", "signature", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(
-        sketch, f"doc_id {kind}, row_key long, n_shingles long, node long, signature array<int>")
+        sketch, f"doc_id {kind}, row_key long, n_shingles long, node long, signature array<int>, bits array<long>")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def _postings(classes: DataFrame) -> DataFrame:
 
     The weight is how common all its values are: the original of many near copies has the most.
     """
-    keys = F.transform("signature", lambda value, i: F.xxhash64(i, value))
+    keys = F.transform("sketch.signature", lambda value, i: F.xxhash64(i, value))
     keyed = classes.select("node", keys.alias("keys"))
     counted = (keyed.select(F.explode("keys").alias("key")).groupBy(F.pmod("key", F.lit(CELLS)).alias("cell")).count())
     table = counted.toArrow()
@@ -101,14 +112,19 @@ def _postings(classes: DataFrame) -> DataFrame:
     return keyed.mapInArrow(rarest, "key long, node long, weight long")
 
 
-def _collisions(x: str, y: str) -> Column:
-    return F.aggregate(F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, hit: n + hit)
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether two sketches may belong to sets with a similarity of at least ``percent``."""
+    a, b = F.col(x), F.col(y)
+    differing = sum((F.bit_count(a.bits[i].bitwiseXOR(b.bits[i])) for i in range(BITS // 64)), F.lit(0))
+    hits = F.zip_with(a.signature, b.signature, lambda v, w: (v == w).cast("int"))
+    return ((100 + percent) * differing <= (100 - percent) * (a.n_shingles + b.n_shingles)) & (
+        F.aggregate(hits, F.lit(0), lambda n, hit: n + hit) >= MATCHES)
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in at least MATCHES coordinates."""
-    left, right = (classes.select(F.col("node").alias(side), F.col("signature").alias(f"_{side}")) for side in "ab")
-    return pairs.join(left, "a").join(right, "b").where(_collisions("_a", "_b") >= MATCHES).select("a", "b")
+def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches are alike."""
+    left, right = (classes.select(F.col("node").alias(side), F.col("sketch").alias(f"_{side}")) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").where(_alike("_a", "_b", percent)).select("a", "b")
 
 
 def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -173,19 +189,19 @@ def _to_leaders(labelled: DataFrame) -> DataFrame:
                   F.col("node"), F.col("_lead.node"))
 
 
-def _across(labelled: DataFrame, classes: DataFrame) -> DataFrame:
+def _across(labelled: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """From each list: the pairs of classes in different components that agree enough.
 
     The classes outside the list's largest component meet all others, so that no time goes into
-    pairs within it. Collisions are counted as the classes meet.
+    pairs within it. Sketches are compared as the classes meet.
     """
     sizes = labelled.groupBy("key", "component").count()
     largest = (sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("_most"), F.count(F.lit(1)).alias("_n"))
                .where("_n > 1").select("key", F.col("_most.component").alias("_main")))
-    open_ = labelled.join(largest, "key").join(classes.select("node", "signature"), "node")
+    open_ = labelled.join(largest, "key").join(classes.select("node", "sketch"), "node")
     few = open_.where("component != _main").select(
-        F.col("key").alias("_key"), F.col("node").alias("_x"), F.col("component").alias("_cx"), F.col("signature").alias("_sx"))
-    meet = (F.col("key") == F.col("_key")) & (F.col("_cx") != F.col("component")) & (_collisions("_sx", "signature") >= MATCHES)
+        F.col("key").alias("_key"), F.col("node").alias("_x"), F.col("component").alias("_cx"), F.col("sketch").alias("_sx"))
+    meet = (F.col("key") == F.col("_key")) & (F.col("_cx") != F.col("component")) & _alike("_sx", "sketch", percent)
     return _pairs(few.join(open_, meet), F.col("_x"), F.col("node"))
 
 
@@ -205,7 +221,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = cut_lineage(_sketched(docs, width))
     named = sketches.where("node is not null")
     row_keys = named.groupBy("node").agg(F.min("row_key").alias("row_key"))
-    classes = cut_lineage(named.join(row_keys, ["node", "row_key"]).dropDuplicates(["node"]).select("node", "row_key", "signature"))
+    classes = cut_lineage(named.join(row_keys, ["node", "row_key"]).dropDuplicates(["node"])
+                          .select("node", "row_key", F.struct("n_shingles", "signature", "bits").alias("sketch")))
     postings = _postings(classes)
     shared = postings.groupBy("key").count().where("count > 1").select("key")
     postings = cut_lineage(postings.join(shared, "key"))
@@ -215,12 +232,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         wanted = cut_lineage(classes.join(nodes, "node").select("node", "row_key"))
         return cut_lineage(_confirmed(pairs, _texts_of(wanted, docs), width, percent))
 
-    met = cut_lineage(_agreeing(_to_leaders(_labelled(postings, None)), classes))
+    met = cut_lineage(_agreeing(_to_leaders(_labelled(postings, None)), classes, percent))
     links = linked(met)
-    rest = _across(_labelled(postings, components(links)), classes).join(met, ["a", "b"], "left_anti")
+    rest = _across(_labelled(postings, components(links)), classes, percent).join(met, ["a", "b"], "left_anti")
     known = components(links.union(linked(cut_lineage(rest))))
 
-    grouped = sketches.drop("signature").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = sketches.drop("signature", "bits").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))
     out = grouped.join(least, "component", "left").withColumn("component_id", F.coalesce("_least", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
