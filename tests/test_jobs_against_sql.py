@@ -1,7 +1,7 @@
 """Each job with a SQL statement of its result is compared with DuckDB on small tables."""
 import pytest
 
-from attrition.plans import activity, exploration, standin
+from attrition.plans import activity, engagement, exploration, standin
 from attrition.sources import ingest
 from oracle import assert_same, run_sql
 
@@ -23,6 +23,8 @@ JOBS = [
     (standin, "perfect_ranking_cost"), (standin, "precision_and_lift_at_k"),
     (standin, "publish_ranked_list"), (standin, "shuffle_rows"),
     (ingest, "ingest_member_tables"),
+    (engagement, "outreach_response"), (engagement, "matched_outreach_effect"),
+    (engagement, "seniority_and_recency_features"), (engagement, "priority_condition_report"),
 ]
 
 
