@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written as Parquet below the shared checkpoint folder and read again.
+
+    Cuts the lineage like :func:`cut_lineage`, for steps that move much data: the plan is
+    computed once, and its shuffle files go as soon as the table is written instead of when
+    the driver next collects its garbage, so that disk use is that of the largest step and
+    not their sum. The table stays until the checkpoint folder is cleaned.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+    clean_up = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(clean_up, "false")
+    spark.conf.set(clean_up, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(clean_up, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain-Python file helpers can read a path."""
     if path.startswith("file:"):
