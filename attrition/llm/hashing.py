@@ -54,6 +54,11 @@ class SubstringHashes:
         """A 64-bit hash of each substring [start, end)."""
         return mixed((self._sums[ends] - self._sums[starts]) * self._unpower[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hashes of all substrings of ``width`` bytes, as ``of`` gives them."""
+        sums = self._sums
+        return mixed((sums[width:] - sums[:-width]) * self._unpower[: max(len(sums) - width, 0)])
+
 
 def blocks(texts: Sequence[bytes]) -> Iterator[slice]:
     """Runs of consecutive texts of about BLOCK_BYTES together; a longer text is one block."""

@@ -1,17 +1,23 @@
 """Passages that an earlier document already has, removed byte by byte.
 
 A byte goes when some string of LENGTH bytes covers it that also starts in a document with a smaller
-id. Strings are compared by 64-bit hashes in two steps. Each string is first stood for by the least
-hash of its parts of PART bytes, which neighbouring strings mostly share; only strings whose stand-in
-occurs in several documents are then compared themselves. Equal strings have equal stand-ins, so the
-first step loses nothing. Every step groups or joins by a hash, and what comes back to a document
-is limited by its own length.
+id. Each string is stood for by the least hash of its parts of PART bytes. Neighbouring strings mostly
+share their stand-in and form a run; equal strings have equal stand-ins, so only runs with the same one
+need comparing. That takes three steps, each a grouping or join by a hash:
+
+1. Runs whose stand-in occurs once in the corpus are done: nothing repeats them.
+2. A run that an earlier document has in full goes as a whole, by one hash of all its bytes.
+3. Where a stand-in has several different runs, as at the edges of a repeated passage, the first
+   occurrence of each is taken apart and its strings are compared one by one.
+
+What comes back to a document is limited by its own length. Hashes have 64 bits.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.hashing import SubstringHashes, blocks
-from attrition.session import cut_lineage
+from attrition.session import stored
 
 LENGTH = 50
 PARTS = 32
@@ -27,59 +33,109 @@ PARTS = 32
 PART = LENGTH - PARTS + 1
 
 
-def string_starts(texts: list[bytes]) -> tuple[SubstringHashes, np.ndarray, np.ndarray]:
-    """The hashes of a block, where its strings start, and the first string of each text."""
-    sizes = np.array([len(text) for text in texts])
-    counts = np.maximum(sizes - LENGTH + 1, 0)
-    first = np.append(0, np.cumsum(counts))
-    starts = np.repeat(np.cumsum(sizes) - sizes - first[:-1], counts) + np.arange(first[-1])
-    return SubstringHashes(np.frombuffer(b"".join(texts), np.uint8)), starts, first
-
-
-def stand_ins(hashes: SubstringHashes, starts: np.ndarray) -> np.ndarray:
-    """The least hash of the parts of each string."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    at = np.arange(starts[-1] + PARTS)
-    least, width = hashes.of(at, at + PART), 1
+class Runs(NamedTuple):
+    """The runs of a block of texts, in order; text i has the runs ``[first[i], first[i + 1])``."""
+    hashes: SubstringHashes
+    starts: np.ndarray
+    """Where the first string of each run starts in the block."""
+    counts: np.ndarray
+    """How many strings each run has."""
+    stand_ins: np.ndarray
+    whole: np.ndarray
+    """The hash of all bytes of each run."""
+    first: np.ndarray
+    offsets: np.ndarray
+    """Where each text starts in the block."""
+
+    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings of the chosen runs start, and their hashes."""
+        counts = self.counts[chosen]
+        skipped = np.cumsum(counts) - counts
+        at = np.repeat(self.starts[chosen] - skipped, counts) + np.arange(counts.sum())
+        return at, self.hashes.of(at, at + LENGTH)
+
+
+def runs_of(texts: list[bytes]) -> Runs:
+    """The runs of neighbouring strings with one stand-in."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = SubstringHashes(data)
+    offsets = np.cumsum([0, *map(len, texts)])
+    if len(data) < LENGTH:
+        none = np.zeros(0, np.int64)
+        return Runs(hashes, none, none, none.view(np.uint64), none.view(np.uint64), np.zeros(len(offsets), np.int64), offsets)
+    least, width = hashes.every(PART), 1
     while width < PARTS:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    return least[starts]
-
-
-def _strings(pick: Callable[[SubstringHashes, np.ndarray, np.ndarray, list], Iterator[np.ndarray]]):
-    """A task that returns (place, hash) of the distinct hashes that ``pick`` yields for each text."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            known = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * len(texts)
-            for part in blocks(texts):
-                found = [np.unique(x) for x in pick(*string_starts(texts[part]), known[part])]
-                places = np.repeat(np.asarray(batch.column(0))[part], [len(x) for x in found])
-                yield pa.RecordBatch.from_pydict({"place": places, "hash": np.concatenate(found).view(np.int64)})
-    return task
-
-
-def _all_stand_ins(hashes, starts, first, _):
-    values = stand_ins(hashes, starts)
-    return (values[a:b] for a, b in zip(first[:-1], first[1:]))
-
-
-def _strings_of(hashes, starts, first, known):
-    values = stand_ins(hashes, starts)
-    for a, b, shared in zip(first[:-1], first[1:], known):
-        at = starts[a:b][np.isin(values[a:b], np.array(shared or [], np.int64).view(np.uint64))]
-        yield hashes.of(at, at + LENGTH)
-
-
-def _by_place(found: DataFrame, later_only: bool) -> DataFrame:
-    """Of (place, hash): each place's hashes that several places have, or that a smaller place has."""
-    places = found.groupBy("hash").agg(F.min("place").alias("_least"), F.max("place").alias("_most")).where("_least < _most")
-    shared = found.join(places, "hash")
-    if later_only:
-        shared = shared.where("place > _least")
-    return shared.groupBy("place").agg(F.collect_set("hash").alias("known"))
+    inside = np.ones(len(least), bool)
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        inside[max(start, end - LENGTH + 1):end] = False
+    edges = np.flatnonzero((least[1:] != least[:-1]) | (inside[1:] != inside[:-1])) + 1
+    starts, ends = np.append(0, edges), np.append(edges, len(least))
+    starts, ends = starts[inside[starts]], ends[inside[starts]]
+    return Runs(hashes, starts, ends - starts, least[starts], hashes.of(starts, ends + LENGTH - 1),
+                np.searchsorted(starts, offsets), offsets)
+
+
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+
+
+def _hashes_in(column: pa.Array, row: int) -> np.ndarray:
+    found = column[row].values
+    return np.zeros(0, np.uint64) if found is None else found.to_numpy().view(np.uint64)
+
+
+def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each (place, text)."""
+    for batch in batches:
+        texts, places = _texts(batch), np.asarray(batch.column(0))
+        for part in blocks(texts):
+            runs = runs_of(texts[part])
+            kept = [a + np.unique(runs.whole[a:b], return_index=True)[1] for a, b in zip(runs.first[:-1], runs.first[1:])]
+            at = np.concatenate(kept)
+            yield pa.RecordBatch.from_pydict({
+                "place": np.repeat(places[part], [len(x) for x in kept]),
+                "stand_in": runs.stand_ins[at].view(np.int64), "run": runs.whole[at].view(np.int64)})
+
+
+def _strings_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct strings in the named runs of each (place, text, runs)."""
+    for batch in batches:
+        texts, places = _texts(batch), np.asarray(batch.column(0))
+        for part in blocks(texts):
+            runs, found = runs_of(texts[part]), []
+            for row, a, b in zip(range(part.start, part.stop), runs.first[:-1], runs.first[1:]):
+                chosen = a + np.flatnonzero(np.isin(runs.whole[a:b], _hashes_in(batch.column(2), row)))
+                found.append(np.unique(runs.strings(chosen)[1]))
+            yield pa.RecordBatch.from_pydict({
+                "place": np.repeat(places[part], [len(x) for x in found]), "hash": np.concatenate(found).view(np.int64)})
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is left of each (place, text, hashes of runs and strings that earlier texts have)."""
+    for batch in batches:
+        texts, rows = _texts(batch), []
+        for part in blocks(texts):
+            runs = runs_of(texts[part])
+            for row, a, b, offset in zip(range(part.start, part.stop), runs.first[:-1], runs.first[1:], runs.offsets):
+                text, earlier = texts[row], _hashes_in(batch.column(2), row)
+                edges = np.zeros(len(text) + 1, np.int64)
+                if len(earlier):
+                    whole = np.isin(runs.whole[a:b], earlier)
+                    at, hashes = runs.strings(a + np.flatnonzero(~whole))
+                    at = at[np.isin(hashes, earlier)] - offset
+                    gone = a + np.flatnonzero(whole)
+                    begins = runs.starts[gone] - offset
+                    np.add.at(edges, np.append(begins, at), 1)
+                    np.add.at(edges, np.append(begins + runs.counts[gone] - 1, at) + LENGTH, -1)
+                gone = np.cumsum(edges)[:-1] > 0
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                rows.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -91,35 +147,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-    parts = placed.mapInArrow(_strings(_all_stand_ins), "place long, hash long")
-    wanted = _by_place(parts, later_only=False)
-    shared = cut_lineage(placed.join(wanted, "place").select("place", "text", "known"))
-    strings = shared.mapInArrow(_strings(_strings_of), "place long, hash long")
-    repeated = _by_place(strings, later_only=True)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            known, rows = batch.column(2).to_pylist(), []
-            for part in blocks(texts):
-                hashes, starts, first = string_starts(texts[part])
-                values = hashes.of(starts, starts + LENGTH)
-                for text, a, b, earlier in zip(texts[part], first[:-1], first[1:], known[part]):
-                    hit = np.flatnonzero(np.isin(values[a:b], np.array(earlier or [], np.int64).view(np.uint64)))
-                    edges = np.zeros(len(text) + 1, np.int64)
-                    np.add.at(edges, hit, 1)
-                    np.add.at(edges, hit + LENGTH, -1)
-                    gone = np.cumsum(edges)[:-1] > 0
-                    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                    spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                    rows.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
-            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
-                [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])]
-            ids = pa.array(np.asarray(batch.column(0)), mask=np.asarray(batch.column(0)) == last)
-            yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return placed.join(repeated, "place", "left").select("place", "text", "known").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+
+    runs = placed.mapInArrow(_all_runs, "place long, stand_in long, run long")
+    common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
+    shared = stored(runs.join(common, "stand_in"))
+
+    firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
+    whole = shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", F.col("run").alias("hash"))
+
+    varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1")
+    edges = firsts.join(varied, "stand_in").groupBy(F.col("first").alias("place")).agg(F.collect_set("run").alias("runs"))
+    strings = placed.join(edges, "place").select("place", "text", "runs").mapInArrow(_strings_of_runs, "place long, hash long")
+    told = strings.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first < final")
+    single = strings.join(told, "hash").where("place > first").select("place", "hash")
+
+    earlier = stored(whole.union(single).groupBy("place").agg(F.collect_set("hash").alias("earlier")))
+    left = placed.join(earlier, "place", "left").select("place", "text", "earlier").mapInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(last)))
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
