@@ -1,22 +1,24 @@
 """Passages that an earlier document already has, removed byte by byte.
 
 A byte goes when some string of LENGTH bytes covers it that also starts in a document with a smaller
-id. Each string is stood for by the least hash of its parts of PART bytes. Neighbouring strings mostly
-share their stand-in and form a run; equal strings have equal stand-ins, so only runs with the same one
-need comparing. That takes three steps, each a grouping or join by a hash:
+id. Each string is stood for by the least hash of its parts. Neighbouring strings mostly share their
+stand-in and form a run; equal strings have equal stand-ins, so only runs with the same one need
+comparing:
 
 1. Runs whose stand-in occurs once in the corpus are done: nothing repeats them.
 2. A run that an earlier document has in full goes as a whole, by one hash of all its bytes.
 3. Where a stand-in has several different runs, as at the edges of a repeated passage, the first
-   occurrence of each is taken apart and its strings are compared one by one.
+   occurrence of each is split into shorter runs by longer parts, and these are compared alike.
 
-What comes back to a document is limited by its own length. Hashes have 64 bits.
+In the end a part is a whole string. Each step groups or joins by a hash, and what comes back to a
+document is limited by its own length. Hashes have 64 bits.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,12 @@ from attrition.llm.hashing import SubstringHashes, blocks
 from attrition.session import stored
 
 LENGTH = 50
-PARTS = 32
-"""Parts in a string, a power of two; each has PART bytes."""
-PART = LENGTH - PARTS + 1
+PARTS = (32, 8, 1)
+"""Parts in a string at each splitting, powers of two; a part has LENGTH + 1 bytes less these."""
 
 
 class Runs(NamedTuple):
-    """The runs of a block of texts, in order; text i has the runs ``[first[i], first[i + 1])``."""
-    hashes: SubstringHashes
+    """Runs of strings in a block of texts, in order."""
     starts: np.ndarray
     """Where the first string of each run starts in the block."""
     counts: np.ndarray
@@ -43,97 +43,102 @@ class Runs(NamedTuple):
     stand_ins: np.ndarray
     whole: np.ndarray
     """The hash of all bytes of each run."""
-    first: np.ndarray
-    offsets: np.ndarray
-    """Where each text starts in the block."""
-
-    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the strings of the chosen runs start, and their hashes."""
-        counts = self.counts[chosen]
-        skipped = np.cumsum(counts) - counts
-        at = np.repeat(self.starts[chosen] - skipped, counts) + np.arange(counts.sum())
-        return at, self.hashes.of(at, at + LENGTH)
-
-
-def runs_of(texts: list[bytes]) -> Runs:
-    """The runs of neighbouring strings with one stand-in."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    hashes = SubstringHashes(data)
-    offsets = np.cumsum([0, *map(len, texts)])
-    if len(data) < LENGTH:
-        none = np.zeros(0, np.int64)
-        return Runs(hashes, none, none, none.view(np.uint64), none.view(np.uint64), np.zeros(len(offsets), np.int64), offsets)
-    least, width = hashes.every(PART), 1
-    while width < PARTS:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    inside = np.ones(len(least), bool)
-    for start, end in zip(offsets[:-1], offsets[1:]):
-        inside[max(start, end - LENGTH + 1):end] = False
-    edges = np.flatnonzero((least[1:] != least[:-1]) | (inside[1:] != inside[:-1])) + 1
-    starts, ends = np.append(0, edges), np.append(edges, len(least))
-    starts, ends = starts[inside[starts]], ends[inside[starts]]
-    return Runs(hashes, starts, ends - starts, least[starts], hashes.of(starts, ends + LENGTH - 1),
-                np.searchsorted(starts, offsets), offsets)
 
+    def where(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(column[chosen] for column in self))
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
 
+def split(hashes: SubstringHashes, runs: Runs, parts: int) -> Runs:
+    """The runs, split where the least hash of the ``parts`` parts of a string changes.
 
-def _hashes_in(column: pa.Array, row: int) -> np.ndarray:
-    found = column[row].values
-    return np.zeros(0, np.uint64) if found is None else found.to_numpy().view(np.uint64)
+    Where a part is a whole string, each string is a run, those of a text like "aaaa" too.
+    """
+    counts = runs.counts
+    if not counts.sum():
+        return runs.where(counts > 0)
+    least, width = hashes.every(LENGTH - parts + 1), 1
+    while width < parts:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    begins = np.cumsum(counts) - counts
+    at = np.repeat(runs.starts - begins, counts) + np.arange(counts.sum())
+    values = least[at]
+    new = np.append(True, (values[1:] != values[:-1]) | (parts == 1))
+    new[begins[counts > 0]] = True
+    edges = np.flatnonzero(new)
+    starts, counts = at[edges], np.diff(np.append(edges, len(at)))
+    return Runs(starts, counts, values[edges], hashes.of(starts, starts + counts + LENGTH - 1))
+
+
+def read_block(texts: list[bytes]) -> tuple[SubstringHashes, np.ndarray, Runs]:
+    """The hashes of a block, where its texts start, and all strings of a text as one run."""
+    offsets = np.cumsum([0, *map(len, texts)])
+    counts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    none = np.zeros(len(texts), np.uint64)
+    return SubstringHashes(np.frombuffer(b"".join(texts), np.uint8)), offsets, Runs(offsets[:-1], counts, none, none)
 
 
-def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct runs of each (place, text)."""
-    for batch in batches:
-        texts, places = _texts(batch), np.asarray(batch.column(0))
-        for part in blocks(texts):
-            runs = runs_of(texts[part])
-            kept = [a + np.unique(runs.whole[a:b], return_index=True)[1] for a, b in zip(runs.first[:-1], runs.first[1:])]
-            at = np.concatenate(kept)
-            yield pa.RecordBatch.from_pydict({
-                "place": np.repeat(places[part], [len(x) for x in kept]),
-                "stand_in": runs.stand_ins[at].view(np.int64), "run": runs.whole[at].view(np.int64)})
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
 
 
-def _strings_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct strings in the named runs of each (place, text, runs)."""
-    for batch in batches:
-        texts, places = _texts(batch), np.asarray(batch.column(0))
-        for part in blocks(texts):
-            runs, found = runs_of(texts[part]), []
-            for row, a, b in zip(range(part.start, part.stop), runs.first[:-1], runs.first[1:]):
-                chosen = a + np.flatnonzero(np.isin(runs.whole[a:b], _hashes_in(batch.column(2), row)))
-                found.append(np.unique(runs.strings(chosen)[1]))
-            yield pa.RecordBatch.from_pydict({
-                "place": np.repeat(places[part], [len(x) for x in found]), "hash": np.concatenate(found).view(np.int64)})
+def _hashes_of(column: pa.Array, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes listed in some rows, and the row of each, counted from the first."""
+    lists = column.slice(rows.start, rows.stop - rows.start)
+    return np.asarray(lists.flatten()).view(np.uint64), np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
+
+
+def _among(values: np.ndarray, rows: np.ndarray, listed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Whether each value is listed in its own row."""
+    keys = [v ^ (r.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for v, r in ((values, rows), listed)]
+    return np.isin(*keys)
+
+
+def _runs_at(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The distinct runs of each (place, text) at a level, within the listed ones of the level before."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, places = _texts(batch), np.asarray(batch.column(0))
+            for part in blocks(texts):
+                hashes, offsets, runs = read_block(texts[part])
+                for step in range(level + 1):
+                    if step and step == level:
+                        rows = np.searchsorted(offsets, runs.starts, "right") - 1
+                        runs = runs.where(_among(runs.whole, rows, _hashes_of(batch.column(2), part)))
+                    runs = split(hashes, runs, PARTS[step])
+                rows = np.searchsorted(offsets, runs.starts, "right") - 1
+                order = np.lexsort((runs.whole, rows))
+                rows, runs = rows[order], runs.where(order)
+                new = np.append(True, (rows[1:] != rows[:-1]) | (runs.whole[1:] != runs.whole[:-1]))[:len(rows)]
+                yield pa.RecordBatch.from_pydict({
+                    "place": places[part][rows[new]], "stand_in": runs.stand_ins[new].view(np.int64),
+                    "run": runs.whole[new].view(np.int64)})
+    return task
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each (place, text, hashes of runs and strings that earlier texts have)."""
+    """What is left of each (place, text, hashes of the runs that earlier texts have)."""
     for batch in batches:
-        texts, rows = _texts(batch), []
+        texts, out = _texts(batch), []
         for part in blocks(texts):
-            runs = runs_of(texts[part])
-            for row, a, b, offset in zip(range(part.start, part.stop), runs.first[:-1], runs.first[1:], runs.offsets):
-                text, earlier = texts[row], _hashes_in(batch.column(2), row)
-                edges = np.zeros(len(text) + 1, np.int64)
-                if len(earlier):
-                    whole = np.isin(runs.whole[a:b], earlier)
-                    at, hashes = runs.strings(a + np.flatnonzero(~whole))
-                    at = at[np.isin(hashes, earlier)] - offset
-                    gone = a + np.flatnonzero(whole)
-                    begins = runs.starts[gone] - offset
-                    np.add.at(edges, np.append(begins, at), 1)
-                    np.add.at(edges, np.append(begins + runs.counts[gone] - 1, at) + LENGTH, -1)
-                gone = np.cumsum(edges)[:-1] > 0
+            hashes, offsets, runs = read_block(texts[part])
+            earlier = _hashes_of(batch.column(2), part)
+            runs = runs.where(np.isin(np.arange(len(runs.starts)), earlier[1]))
+            edges = np.zeros(offsets[-1] + 1, np.int64)
+            for parts in PARTS:
+                runs = split(hashes, runs, parts)
+                gone = _among(runs.whole, np.searchsorted(offsets, runs.starts, "right") - 1, earlier)
+                begins, counts = runs.starts[gone], runs.counts[gone]
+                np.add.at(edges, begins, 1)
+                np.add.at(edges, begins + counts + LENGTH - 1, -1)
+                runs = runs.where(~gone)
+            covered = np.cumsum(edges) > 0
+            for text, start in zip(texts[part], offsets):
+                gone = covered[start:start + len(text)]
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
-        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+                out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+        columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(
             [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
@@ -147,21 +152,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-
-    runs = placed.mapInArrow(_all_runs, "place long, stand_in long, run long")
-    common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
-    shared = stored(runs.join(common, "stand_in"))
-
-    firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
-    whole = shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", F.col("run").alias("hash"))
-
-    varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1")
-    edges = firsts.join(varied, "stand_in").groupBy(F.col("first").alias("place")).agg(F.collect_set("run").alias("runs"))
-    strings = placed.join(edges, "place").select("place", "text", "runs").mapInArrow(_strings_of_runs, "place long, hash long")
-    told = strings.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first < final")
-    single = strings.join(told, "hash").where("place > first").select("place", "hash")
-
-    earlier = stored(whole.union(single).groupBy("place").agg(F.collect_set("hash").alias("earlier")))
+    found, texts = [], placed
+    for level in range(len(PARTS)):
+        runs = texts.mapInArrow(_runs_at(level), "place long, stand_in long, run long")
+        common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
+        shared = stored(runs.join(common.hint("shuffle_hash"), "stand_in"))
+        firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
+        found.append(shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", "run"))
+        varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
+        edges = firsts.join(varied, "stand_in").groupBy(F.col("first").alias("place")).agg(F.collect_set("run").alias("runs"))
+        texts = placed.join(edges, "place").select("place", "text", "runs")
+    earlier = stored(reduce(DataFrame.union, found).groupBy("place").agg(F.collect_set("run").alias("earlier")))
     left = placed.join(earlier, "place", "left").select("place", "text", "earlier").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(last)))
