@@ -95,14 +95,14 @@ def _among(values: np.ndarray, rows: np.ndarray, listed: tuple[np.ndarray, np.nd
 
 
 def _runs_at(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The distinct runs of each (place, text) at a level, within the listed ones of the level before."""
+    """The distinct runs of each (place, text) at a level, within the listed runs of the levels before."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, places = _texts(batch), np.asarray(batch.column(0))
             for part in blocks(texts):
                 hashes, offsets, runs = read_block(texts[part])
                 for step in range(level + 1):
-                    if step and step == level:
+                    if step:
                         rows = np.searchsorted(offsets, runs.starts, "right") - 1
                         runs = runs.where(_among(runs.whole, rows, _hashes_of(batch.column(2), part)))
                     runs = split(hashes, runs, PARTS[step])
@@ -117,21 +117,25 @@ def _runs_at(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each (place, text, hashes of the runs that earlier texts have)."""
+    """What is left of each (place, text, runs, earlier).
+
+    ``earlier`` lists the runs that earlier texts have in full, ``runs`` those that were split.
+    """
     for batch in batches:
         texts, out = _texts(batch), []
         for part in blocks(texts):
             hashes, offsets, runs = read_block(texts[part])
-            earlier = _hashes_of(batch.column(2), part)
-            runs = runs.where(np.isin(np.arange(len(runs.starts)), earlier[1]))
+            divided, earlier = (_hashes_of(batch.column(i), part) for i in (2, 3))
+            runs = runs.where(np.isin(np.arange(len(runs.starts)), np.append(divided[1], earlier[1])))
             edges = np.zeros(offsets[-1] + 1, np.int64)
             for parts in PARTS:
                 runs = split(hashes, runs, parts)
-                gone = _among(runs.whole, np.searchsorted(offsets, runs.starts, "right") - 1, earlier)
+                rows = np.searchsorted(offsets, runs.starts, "right") - 1
+                gone = _among(runs.whole, rows, earlier)
                 begins, counts = runs.starts[gone], runs.counts[gone]
                 np.add.at(edges, begins, 1)
                 np.add.at(edges, begins + counts + LENGTH - 1, -1)
-                runs = runs.where(~gone)
+                runs = runs.where(~gone & _among(runs.whole, rows, divided))
             covered = np.cumsum(edges) > 0
             for text, start in zip(texts[part], offsets):
                 gone = covered[start:start + len(text)]
@@ -143,6 +147,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _listed(runs: list[DataFrame], name: str) -> DataFrame:
+    """The runs of each place, as a list that its own text bounds."""
+    return reduce(DataFrame.union, runs).groupBy("place").agg(F.collect_set("run").alias(name))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each row of ``docs`` (doc_id, text) without the passages of earlier documents.
 
@@ -152,7 +161,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-    found, texts = [], placed
+    found, divided, texts = [], [], placed
     for level in range(len(PARTS)):
         runs = texts.mapInArrow(_runs_at(level), "place long, stand_in long, run long")
         common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
@@ -160,10 +169,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
         found.append(shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", "run"))
         varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
-        edges = firsts.join(varied, "stand_in").groupBy(F.col("first").alias("place")).agg(F.collect_set("run").alias("runs"))
-        texts = placed.join(edges, "place").select("place", "text", "runs")
-    earlier = stored(reduce(DataFrame.union, found).groupBy("place").agg(F.collect_set("run").alias("earlier")))
-    left = placed.join(earlier, "place", "left").select("place", "text", "earlier").mapInArrow(
+        divided.append(stored(firsts.join(varied, "stand_in").select(F.col("first").alias("place"), "run")))
+        texts = placed.join(_listed(divided, "runs"), "place").select("place", "text", "runs")
+    known = stored(_listed(divided, "runs").join(_listed(found, "earlier"), "place", "full"))
+    left = placed.join(known, "place", "left").select("place", "text", "runs", "earlier").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(last)))
 
