@@ -1,10 +1,11 @@
 """Toxic documents, found by which dictionary compresses their text better.
 
-Two zstandard dictionaries come from labelled texts: one from ordinary text alone, one with the
-words in front that set toxic text apart. A window of words that shrinks more with the second
-speaks for toxicity. How strongly each difference in length speaks is calibrated on the
-labelled texts, as the log ratio of its frequency in toxic and in ordinary windows; a document's
-score is the probability that the sum over all its windows gives.
+Two zstandard dictionaries are trained on labelled texts: one on ordinary texts, one on toxic
+texts without the words that ordinary texts use as well. A window of words that shrinks more when
+the second stands in front of the first speaks for toxicity. How strongly each difference in
+length speaks is calibrated on labelled texts that the dictionaries were not trained on, as the
+log ratio of its frequency in toxic and in ordinary windows; a document's score is the
+probability that the sum over all its windows gives.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ characters of each. Scoring reads whole texts."""
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW_WORDS = 8
-GRAM = 6
+GRAM = 7
+FOLDS = 4
 LEVEL = 9
 DICTIONARY_BYTES = 32_768
 LEAST, MOST = -3, 8
@@ -53,34 +55,39 @@ def _first_of_alike(texts: Iterable[list[str]]) -> list[list[str]]:
     return kept
 
 
-def _grams(word: str) -> Iterator[str]:
+def _grams(word: str) -> set[str]:
     padded = f" {word} "
-    return (padded[i:i + GRAM] for i in range(max(1, len(padded) - GRAM + 1)))
+    return {padded[i:i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))}
 
 
-def telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[str]:
-    """Words of toxic texts with a part that is common there and all but absent elsewhere.
+def telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[list[str]]:
+    """The toxic texts, reduced to words with a part that is common there and rare elsewhere.
 
     The part is a run of GRAM letters in at least 2 percent of the toxic texts, at least three,
-    and a hundred times rarer in ordinary ones. Words come with the most telling last.
+    and 30 times as frequent among their words as among those of ordinary texts. Words count
+    rather than texts, so beginnings that only toxic texts repeat tell in languages with few labels.
     """
-    def texts_with(texts: list[list[str]]) -> Counter[str]:
-        return Counter(g for words in texts for g in {g for word in set(words) for g in _grams(word)})
-
-    among, elsewhere = texts_with(toxic), texts_with(ordinary)
-    marks = {g: n for g, n in among.items() if n >= max(3, 0.02 * len(toxic))
-             and elsewhere[g] * len(toxic) <= 0.01 * n * len(ordinary)}
-    weight = {word: max(marks.get(g, 0) for g in _grams(word)) for words in toxic for word in words}
-    return sorted((word for word in weight if weight[word]), key=lambda word: (weight[word], word))
-
-
-def _dictionary(texts: list[list[str]]) -> bytes:
-    """A trained dictionary, or the texts themselves where they are too few to train one."""
-    samples = [" ".join(words).encode() for words in texts]
+    among, texts_with, elsewhere = Counter(), Counter(), Counter()
+    for words in toxic:
+        found = Counter(g for word in words for g in _grams(word))
+        among.update(found)
+        texts_with.update(found.keys())
+    common = {g for g, n in texts_with.items() if n >= max(3, 0.02 * len(toxic))}
+    for word, n in Counter(word for words in ordinary for word in words).items():
+        elsewhere.update(dict.fromkeys(_grams(word) & common, n))
+    n_toxic, n_ordinary = (sum(map(len, texts)) for texts in (toxic, ordinary))
+    marks = {g for g in common if among[g] * n_ordinary >= 30 * elsewhere[g] * n_toxic}
+    reduced = ([word for word in words if not marks.isdisjoint(_grams(word))] for words in toxic)
+    return [words for words in reduced if words]
+
+
+def _dictionary(texts: list[list[str]], segment: int, run: int) -> bytes:
+    """A dictionary of segments with frequent runs of bytes, or the texts where they are too few."""
+    samples = [f" {' '.join(words)} ".encode() for words in texts]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=segment, d=run).as_bytes()
     except zstandard.ZstdError:
-        return b" ".join(samples)[-DICTIONARY_BYTES:]
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 @dataclass
@@ -118,17 +125,30 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
+def _train(toxic: list[list[str]], ordinary: list[list[str]], prior: float) -> ToxicityModel:
+    """Both dictionaries, still without evidence."""
+    base = _dictionary(ordinary, segment=200, run=8) or b" "
+    front = _dictionary(telling_words(toxic, ordinary), segment=50, run=6)
+    return ToxicityModel(base, front + base, np.zeros(MOST - LEAST + 1), prior)
+
+
 def fit(toxic_texts: Iterable[str | None], ordinary_texts: Iterable[str | None]) -> ToxicityModel:
-    """A model of labelled texts. Without toxic or without ordinary texts, all scores are near 0 or 1."""
+    """A model of labelled texts. Without toxic or without ordinary texts, all scores are near 0 or 1.
+
+    The evidence comes from FOLDS trials, each with dictionaries of the other folds' texts.
+    """
     toxic, ordinary = [[_words(text) for text in texts] for texts in (toxic_texts, ordinary_texts)]
-    marks = telling_words(_first_of_alike(toxic), _first_of_alike(ordinary))
-    base = _dictionary(ordinary) or b" "
-    front = f" {' '.join(marks)} ".encode()[-DICTIONARY_BYTES:]
-    model = ToxicityModel(base, front + base, np.zeros(MOST - LEAST + 1), math.log((len(toxic) + 0.5) / (len(ordinary) + 0.5)))
-    # No more texts are compressed here than settle a dozen frequencies.
-    counts = [sum((model.differences(words) for words in texts[:FIT_TOXIC]), np.zeros(MOST - LEAST + 1))
-              for texts in (toxic, ordinary)]
-    share = [(n + 0.5) / (n + 0.5).sum() for n in counts]
+    prior = math.log((len(toxic) + 0.5) / (len(ordinary) + 0.5))
+    toxic, ordinary = _first_of_alike(toxic), _first_of_alike(ordinary)
+    counts = np.full((2, MOST - LEAST + 1), 0.5)
+    for fold in range(FOLDS):
+        trial = _train(*([words for i, words in enumerate(texts) if i % FOLDS != fold] for texts in (toxic, ordinary)), prior)
+        # No more texts are compressed here than settle a dozen frequencies.
+        for count, texts in zip(counts, (toxic, ordinary)):
+            for words in texts[fold:FIT_TOXIC:FOLDS]:
+                count += trial.differences(words)
+    model = _train(toxic, ordinary, prior)
+    share = counts / counts.sum(axis=1, keepdims=True)
     model.evidence = np.log(share[0] / share[1])
     return model
 

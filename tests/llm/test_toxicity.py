@@ -15,6 +15,9 @@ def test_held_out_labels(spark, data_root):
     caught = [p for y, p in held if y == 1]
     clean = [p for y, p in held if y == 0]
     assert sum(caught) / len(caught) > 0.55 and sum(clean) / len(clean) < 0.04
+    german = {r.doc_id for r in spark.read.parquet(f"{base}/documents.parquet").where("lang = 'de'").collect()}
+    caught = [r.predicted for r in rows if r.held_out and r.doc_id in german and labels.get(r.doc_id) == 1]
+    assert sum(caught) / len(caught) > 0.5
 
 
 def test_odd_texts_and_few_labels(spark, make_docs):
