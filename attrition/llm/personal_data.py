@@ -20,6 +20,16 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+ACCOUNT_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+
+#: Characters of an account number, without blanks, by country code.
+ACCOUNT_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for code in codes.split()}
+ACCOUNT_OF = {code: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{length - 1}}}\b") for code, length in ACCOUNT_LENGTHS.items()}
 
 #: Words that, near a span, make its kind likelier.
 CONTEXT = {
@@ -80,9 +90,19 @@ def base_spans(text: str) -> list[Span]:
 
 
 def account_spans(text: str) -> list[Span]:
-    """Bank account numbers that pass their checksum."""
-    return [("iban", m.start(), m.end()) for m in ACCOUNT.finditer(text)
-            if 15 <= len(number := m[0].replace(" ", "")) <= 34 and mod_97(number)]
+    """Bank account numbers that pass their checksum.
+
+    A number is as long as its country's numbers are, so words or digits after it don't count as
+    part of it. With an unknown country code it goes on as far as capitals and digits do.
+    """
+    spans, start = [], ACCOUNT_START.search(text)
+    while start:
+        match = ACCOUNT_OF.get(start[0][:2], ACCOUNT).match(text, start.start())
+        found = match and mod_97(match[0].replace(" ", ""))
+        if found:
+            spans.append(("iban", match.start(), match.end()))
+        start = ACCOUNT_START.search(text, match.end() if found else start.end())
+    return spans
 
 
 def score(text: str, span: Span) -> float:

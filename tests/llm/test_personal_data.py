@@ -2,7 +2,7 @@
 import hashlib
 import re
 
-from attrition.llm.personal_data import CARD, find_personal_data, luhn, mod_97
+from attrition.llm.personal_data import CARD, account_spans, find_personal_data, luhn, mod_97
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -53,3 +53,12 @@ def test_context_raises_the_score(make_docs):
 def test_checksums():
     assert luhn("4111111111111111") and not luhn("4111111111111112") and CARD.fullmatch("4111 1111")
     assert mod_97("DE89370400440532013000") and not mod_97("DE88370400440532013000")
+
+
+def test_account_numbers_end_where_their_country_says():
+    number = "DE89370400440532013000"
+    for after in (" BIC COBADEFFXXX", " 2024", " GB82 WEST 1234 5698 7654 32", ", paid", ""):
+        assert account_spans(f"IBAN {number}{after}")[0] == ("iban", 5, 27)
+    assert account_spans(f"{number} GB82 WEST 1234 5698 7654 32 X") == [("iban", 0, 22), ("iban", 23, 50)]
+    assert account_spans(f"AB12 {number} BIC") == [("iban", 5, 27)]
+    assert account_spans(f"{number}1") == []
