@@ -8,7 +8,9 @@ much as a file that holds nothing but a licence. Only built-in functions run on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ SPELLINGS = (
 )
 
 MIT_TEXT = """MIT License
+
+Copyright (c) <year> <owner>
+
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -52,19 +57,42 @@ LICENCE_NAMES = {
 }
 NOTICES = ("{}", "Licensed under {}", "Released under {}", "This work is licensed under {}",
            "This software is released under {}", "SPDX-License-Identifier: {}")
-OTHER_TEXTS = (("MIT", MIT_TEXT), ("all-rights-reserved", "All rights reserved."))
+FULL_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0",
+              "CC-BY-SA-4.0", "CC0-1.0")
+"""Licences whose full text is a file in ``licence_texts``, with the title as its first paragraph."""
+
+#: What follows "copyright" or "(c)" at the start of a line that is licence text, not an owner's line.
+NO_OWNER = (r"[,;.)\-\"]|(ed|able)\b|\s*(notices?|licen[cs]es?|holders?|owners?|ownership|laws?|disclaimer|interest|statements?|treaty|"
+            r"line|doctrines|also|and|are|if|including|resulting|or|on|in|the|to|permission|you\s+must|under\s+patent)\b")
+
+
+def full_text_forms(text: str) -> set[str]:
+    """A full text as files hold it: with and without its title, and what follows its terms.
+
+    Short texts that name an owner also come with "All rights reserved." and without clause numbers.
+    """
+    forms = {text}
+    if "<owner>" in text:
+        forms |= {form.replace("<owner>", "<owner>\nAll rights reserved.") for form in forms}
+        forms |= {re.sub(r"(?m)^\d\. ", "", form) for form in forms}
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms |= {terms, terms + end}
+    return forms | {form.split(title_end, 1)[1] for form in forms for title_end in ("\n", "\n\n")}
 
 
 def known_texts() -> list[tuple[str, str]]:
     """Licence identifiers with their known texts."""
+    folder = files(__package__) / "licence_texts"
+    full = [("MIT", MIT_TEXT), *((name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS)]
     notices = [(licence, notice.format(name)) for licence, names in LICENCE_NAMES.items()
                for name in names for notice in NOTICES]
-    return [*notices, *OTHER_TEXTS]
+    forms = [(licence, form) for licence, text in full for form in sorted(full_text_forms(text.strip()))]
+    return [*notices, *forms, ("all-rights-reserved", "All rights reserved.")]
 
 
 def canonical(text: Column) -> Column:
     """``text`` in lower case as words with single blanks, without copyright lines."""
-    no_owner = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    no_owner = F.regexp_replace(text, rf"(?im)^[^\p{{L}}\n]*(copyright|\(c\)|©)(?!{NO_OWNER})[^\n]*$", "")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(no_owner), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(f" {old}" if old.endswith(" ") else f" {old} "),
