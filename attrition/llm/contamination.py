@@ -4,7 +4,8 @@ An item of a few dozen shingles is lost in the signature of a long document. So
 into short cells, and an item is compared with runs of cells about as long as itself: items are
 partitioned by size, and each size class has runs of its own length. A run that shares a
 signature coordinate with an item makes a candidate, and the item's shingles are then looked for in
-the whole document.
+the whole document. Items of a cell or less have too few shingles for minima to be dependable;
+they are found by the shingles themselves.
 
 Documents only test their coordinates against a bit field of the items' values, whose size is
 fixed; the hits are then joined with the items' postings.
@@ -37,30 +38,44 @@ def _shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(*word_hashes(texts), width)
 
 
-def item_keys(shingles: np.ndarray) -> tuple[int, np.ndarray]:
-    """The size class of an item and its posting keys, one for each coordinate."""
+def item_keys(shingles: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+    """The size class of an item and its posting keys, one for each coordinate.
+
+    In the smallest class the keys are shingles: one more than a document with ``percent`` of them can lack.
+    """
     size = max(0, int(np.ceil(np.log2(len(shingles) / CELL))))
+    if size == 0:
+        distinct = np.unique(shingles)
+        return size, distinct[:len(distinct) * (100 - percent) // 100 + 1] ^ SALTS[0, 0]
     return size, np.array([(shingles * seed).min() for seed in SEEDS]) ^ SALTS[size]
 
 
 def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The posting keys of runs of cells that the bit field knows, and the text each is in."""
+    """The posting keys of shingles and runs of cells that the bit field knows, and the text each is in."""
+    def known(key: np.ndarray) -> np.ndarray:
+        at = key & np.uint64(2**FIELD_BITS - 1)
+        return np.flatnonzero(field[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+
     counts = np.diff(first)
     cells = -(-counts // CELL)
     text = np.repeat(np.arange(len(counts)), cells)
     starts = np.repeat(first[:-1] - CELL * (np.cumsum(cells) - cells), cells) + CELL * np.arange(len(text))
     keys, texts = [], []
+    if 0 in classes:
+        key = hashes ^ SALTS[0, 0]
+        hit = known(key)
+        keys.append(key[hit])
+        texts.append(np.repeat(np.arange(len(counts)), counts)[hit])
     for k, seed in enumerate(SEEDS) if len(text) else ():
         one = np.minimum.reduceat(hashes * seed, starts)
         run, length = one, 1
         for size in range(max(classes, default=-1) + 1):
             # run covers 2**size cells; a further one takes in an item that starts within a cell.
-            if size in classes:
+            if size and size in classes:
                 wide = run.copy()
                 np.minimum(run[:-length], one[length:], out=wide[:-length])
                 key = wide ^ SALTS[size, k]
-                at = key & np.uint64(2**FIELD_BITS - 1)
-                hit = np.flatnonzero(field[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                hit = known(key)
                 keys.append(key[hit])
                 texts.append(text[hit])
             longer = run.copy()
@@ -69,7 +84,7 @@ def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes:
     return (np.concatenate(keys), np.concatenate(texts)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _postings(items: DataFrame, width: int) -> DataFrame:
+def _postings(items: DataFrame, width: int, percent: int) -> DataFrame:
     """``item_id``, ``item`` (its text), ``size`` and ``keys`` of items with at least ``width`` words."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +93,7 @@ def _postings(items: DataFrame, width: int) -> DataFrame:
             words, first = word_hashes(texts) if texts else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
             hashes, begins = shingle_hashes(words, first, width)
             for i in np.flatnonzero(np.diff(first) >= width).tolist():
-                size, keys = item_keys(hashes[begins[i]:begins[i + 1]])
+                size, keys = item_keys(hashes[begins[i]:begins[i + 1]], percent)
                 rows.append((i, size, keys.view(np.int64)))
             at = pa.array([i for i, _, _ in rows], pa.int64())
             yield pa.RecordBatch.from_arrays([
@@ -102,7 +117,7 @@ def _field(postings: DataFrame) -> np.ndarray:
 
 
 def _contained(docs: DataFrame, items: DataFrame, width: int, percent: int) -> DataFrame:
-    postings = cut_lineage(_postings(items, width))
+    postings = cut_lineage(_postings(items, width, percent))
     field = docs.sparkSession.sparkContext.broadcast(_field(postings))
     classes = [row[0] for row in postings.select("size").distinct().collect()]
 

@@ -43,3 +43,12 @@ def test_empty_tables(spark, make_docs):
     docs = make_docs([(1, "some words that no item holds at all")])
     assert contained_items(docs, items).count() == 0 and without_items(docs, items).count() == 1
     assert contained_items(docs.limit(0), items).count() == 0
+
+
+def test_every_very_short_item_is_found(spark, make_docs):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(n, " ".join(rng.choices(words, k=5 + n % 8))) for n in range(400)]
+    docs = make_docs([(n, " ".join([*rng.choices(words, k=40), text, *rng.choices(words, k=40)])) for n, text in items])
+    found = contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n, _ in items}
