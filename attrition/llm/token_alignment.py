@@ -17,7 +17,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from functools import lru_cache
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -53,30 +54,33 @@ def match_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     n, m, i, j = len(ends_a), len(ends_b), 0, 0
     runs_a, runs_b, sizes = [], [], []
     odd_a, odd_b, last_a, last_b = [], [], [], []
+    link_a, link_b = odd_a.append, odd_b.append
     while i < n:
-        start, leap = i, 1
-        while i + leap <= n and j + leap <= m and raw_a[8 * i:8 * (i + leap)] == raw_b[8 * j:8 * (j + leap)]:
-            i, j, leap = i + leap, j + leap, 2 * leap
-        while leap > 1:
-            leap //= 2
-            if i + leap <= n and j + leap <= m and raw_a[8 * i:8 * (i + leap)] == raw_b[8 * j:8 * (j + leap)]:
-                i, j = i + leap, j + leap
-        if i > start:
+        if ends_a[i] == ends_b[j]:
+            start, leap = i, 1
+            while i + leap <= n and j + leap <= m and raw_a[8 * i:8 * (i + leap)] == raw_b[8 * j:8 * (j + leap)]:
+                i, j, leap = i + leap, j + leap, 2 * leap
+            while leap > 1:
+                leap //= 2
+                if i + leap <= n and j + leap <= m and raw_a[8 * i:8 * (i + leap)] == raw_b[8 * j:8 * (j + leap)]:
+                    i, j = i + leap, j + leap
             runs_a.append(start)
             runs_b.append(j - i + start)
             sizes.append(i - start)
-        if i == n:
-            break
-        while True:
-            odd_a.append(i)
-            odd_b.append(j)
-            x, y = ends_a[i], ends_b[j]
-            if x == y:
+            if i == n:
                 break
+        x, y = ends_a[i], ends_b[j]
+        while x != y:
+            link_a(i)
+            link_b(j)
             if x < y:
                 i += 1
+                x = ends_a[i]
             else:
                 j += 1
+                y = ends_b[j]
+        link_a(i)
+        link_b(j)
         last_a.append(i)
         last_b.append(j)
         i, j = i + 1, j + 1
@@ -107,8 +111,13 @@ class _Side:
     def forget(self) -> None:
         self._ids, self._starts, self.lengths = (np.zeros(n, np.int64) for n in (0, 1, 1))
 
+    def renders(self, words: list[list[int]], wholes: list[bytes]) -> np.ndarray:
+        """Which words their tokens give byte for byte."""
+        render = self.token_bytes.__getitem__
+        return np.fromiter((b"".join(map(render, ids)) == whole for ids, whole in zip(words, wholes)), bool, len(words))
+
     def learn(self, words: list[list[int]]) -> None:
-        lengths = np.array([len(ids) for ids in words], np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(words), np.int64))
@@ -143,19 +152,14 @@ class TokenizerPair:
         self._chars = 0
 
     def _learn(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        ids_b = self._b.encode(words, num_threads=1)
-        known, slot = [], len(self.a.lengths)
-        for n, word in enumerate(words):
-            whole = (" " + word).encode()
-            if all(b"".join(map(side.token_bytes.__getitem__, ids)) == whole
-                   for side, ids in ((self.a, ids_a[n]), (self.b, ids_b[n]))):
-                self._slots[word] = slot + len(known)
-                known.append(n)
-            else:
-                self._slots[word] = 0
-        self.a.learn([ids_a[n] for n in known])
-        self.b.learn([ids_b[n] for n in known])
+        wholes = [(" " + word).encode() for word in words]
+        ids = ([e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)],
+               self._b.encode(words, num_threads=1))
+        exact = np.logical_and(*(side.renders(of_side, wholes) for side, of_side in zip((self.a, self.b), ids)))
+        slots = np.where(exact, len(self.a.lengths) + np.cumsum(exact) - 1, 0)
+        self._slots.update(zip(words, slots.tolist()))
+        for side, of_side in zip((self.a, self.b), ids):
+            side.learn(of_side if exact.all() else list(compress(of_side, exact)))
         self._chars += sum(map(len, words))
 
     def _slots_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +209,12 @@ class TokenizerPair:
         }
 
 
+@lru_cache(maxsize=1)
+def _worker_pair(byte_level: str, pieces: str) -> TokenizerPair:
+    """The tokenizers of this worker, which keep their words from task to task."""
+    return TokenizerPair(byte_level, pieces)
+
+
 def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """The tokens of each document in both tokenizers, grouped where they cover the same bytes.
 
@@ -218,7 +228,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     for byte. Strings of special tokens are plain text. Ids may be null or repeat.
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, done = TokenizerPair(byte_level, pieces), 0
+        pair, done = _worker_pair(byte_level, pieces), 0
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for block in blocks(texts):
