@@ -1,9 +1,9 @@
 """Per-member category counts and the fitted category vocabularies.
 
-Counts are kept long (member, value, count) until the very end: that form has no
-width limit and shuffles only pre-aggregated pairs. The wide one-column-per-value
-form is produced from a frozen vocabulary, so training and scoring tables always
-have the same columns and values seen only at scoring time get no column.
+Counts are kept long (member, value, count): that form has no width limit and shuffles only
+pre-aggregated pairs. The vocabulary is a table too, frozen when it is fitted, so training and
+scoring members have the same features, and values seen only at scoring time get none. A member's
+counts come together as a list of the entries that the member has, however long the vocabulary is.
 """
 
 from __future__ import annotations
@@ -48,31 +48,25 @@ def vocabulary(df: DataFrame, value: str, kind: str) -> DataFrame:
                          feature_name(F.lit(kind), F.col("value")).alias("column_name"))
 
 
-def check_vocabulary(pairs: list[tuple[str, str]]) -> None:
-    """Fail clearly when two column names clash ignoring case."""
-    seen: dict[str, str] = {}
-    for value, name in pairs:
-        low = name.lower()
-        if low in seen and seen[low] != value:
-            raise ValueError(f"column names clash: {seen[low]!r} and {value!r} -> {name}")
-        seen[low] = value
+def known_counts(counts: DataFrame, vocabulary: DataFrame, key: str = "member_id") -> DataFrame:
+    """Per key, its counts of vocabulary entries as a list of (place, n), in the order of places.
 
+    ``counts`` is ``(key, kind, value, n)``. Values outside the vocabulary are left out, and so are keys
+    that have no other.
+    """
+    placed = counts.join(vocabulary.select("kind", "value", "place"), ["kind", "value"])
+    return placed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("counts"))
 
-def dense_counts(long_counts: DataFrame, key: str, value: str, count_col: str,
-                 vocab: list[tuple[str, str]], out_col: str) -> DataFrame:
-    """Per key, an array of counts in vocabulary order (absent values are 0).
 
-    Every key of ``long_counts`` gets a row, also when the vocabulary has none of its values.
-    The vocabulary is joined as a table, which the planner broadcasts where it is small.
-    """
-    if not vocab:
-        return long_counts.select(key, F.array().cast("array<long>").alias(out_col)).distinct()
-    spark = long_counts.sparkSession
-    index = spark.createDataFrame([(v, i) for i, (v, _) in enumerate(vocab)],
-                                  f"`{value}` string, _idx int")
-    entry = F.when(F.col("_idx").isNotNull(), F.struct("_idx", F.col(count_col).cast("long")))
-    per_key = long_counts.join(index, value, "left").groupBy(key).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(vocab) - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0).cast("long")))
-    return per_key.select(key, dense.alias(out_col))
+def count_maps(counts: DataFrame, vocabulary: DataFrame, kinds: list[str], key: str = "member_id") -> DataFrame:
+    """Per key and for each of ``kinds``, a map ``<kind>_counts`` from column name to count."""
+    named = counts.join(vocabulary.select("kind", "value", "column_name"), ["kind", "value"])
+    entry = F.struct("column_name", "n")
+    return named.groupBy(key).agg(*[
+        F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(f"{kind}_counts") for kind in kinds])
+
+
+def count_columns(rows: DataFrame, counts: str, names: list[str]) -> DataFrame:
+    """``rows`` with the map ``counts`` replaced by a column for each of ``names``, 0 where it is absent."""
+    keep = [c for c in rows.columns if c != counts]
+    return rows.select(*keep, *[F.coalesce(F.element_at(counts, name), F.lit(0)).alias(name) for name in names])

@@ -7,10 +7,11 @@ chooses between broadcast and shuffle for those joins from measured sizes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,8 +21,6 @@ from pyspark.sql import types as T
 
 from attrition.functions.columns import visit_text
 
-MAX_WIDTH = 1024
-
 
 def with_visit_text(visits: DataFrame, column: str = "text") -> DataFrame:
     return visits.withColumn(column, visit_text("title", "description"))
@@ -86,35 +85,53 @@ class TruncatedBasis:
         return int(self.components.shape[0])
 
 
-def gramian(vectors: DataFrame, vector_col: str = "vector") -> tuple[np.ndarray, int]:
-    """X^T X and the row count, summed on the executors (one d*d vector aggregate)."""
-    v = as_double_array(vector_col)
-    outer = F.flatten(F.transform(v, lambda x: F.transform(v, lambda y: x * y)))
-    row = vectors.select(array_to_vector(outer).alias("_o"), F.size(v).alias("_d")).agg(
-        Summarizer.sum(F.col("_o")).alias("g"), F.count(F.lit(1)).alias("n"),
-        F.max("_d").alias("d")).first()
-    if row is None or not row["n"]:
-        return np.zeros((0, 0)), 0
-    d = int(row["d"])
-    if d > MAX_WIDTH:
-        raise ValueError(f"vector width {d} above {MAX_WIDTH}")
-    return np.asarray(row["g"].toArray()).reshape(d, d), int(row["n"])
-
+def gramians(vectors: DataFrame, by: str, vector_col: str = "vector") -> dict[int, tuple[np.ndarray, int]]:
+    """For each whole number in column ``by``: X^T X of its vectors, and how many they are.
 
-def fit_truncated_svd(vectors: DataFrame, n_components: int = 50,
-                      vector_col: str = "vector") -> TruncatedBasis | None:
-    """Truncated SVD of the rows of ``vectors`` (not centred), or None.
+    Every task adds up matrices of its own, whose rows Spark then sums, so that a matrix for each value of
+    ``by`` is all that reaches the driver. All vectors have the same width; null ones are left out.
+    """
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        counts: dict[int, int] = {}
+        for batch in batches:
+            groups, values = np.asarray(batch.column(0)), batch.column(1)
+            if not len(groups):
+                continue
+            x = np.asarray(values.flatten()).reshape(len(groups), -1)
+            for group in np.unique(groups).tolist():
+                mine = x[groups == group]
+                sums[group] = sums.get(group, 0) + mine.T @ mine
+                counts[group] = counts.get(group, 0) + len(mine)
+        for group, total in sums.items():
+            yield pa.RecordBatch.from_pydict({
+                "group": pa.repeat(group, len(total)), "place": pa.array(range(len(total)), pa.int32()),
+                "part": list(total), "n": pa.repeat(counts[group], len(total))})
+
+    rows = vectors.where(F.col(vector_col).isNotNull()).select(
+        F.col(by).cast("long"), as_double_array(vector_col).alias("v"))
+    parts = rows.mapInArrow(summed, "group long, place int, part array<double>, n long")
+    totals = parts.groupBy("group", "place").agg(
+        Summarizer.sum(array_to_vector("part")).alias("total"), F.sum("n").alias("n")).collect()
+    out = {}
+    for group in {row.group for row in totals}:
+        mine = sorted((row.place, row.total.toArray(), row.n) for row in totals if row.group == group)
+        out[group] = np.stack([total for _, total, _ in mine]), mine[0][2]
+    return out
+
+
+def truncated_basis(gram: np.ndarray, n: int, n_components: int = 50) -> TruncatedBasis | None:
+    """The truncated SVD (not centred) of ``n`` rows X, from X^T X, or None.
 
     None means no reduction: ``n_components`` is not below the vector width. Keeps
     k = min(n_components, rows, width) components, each signed so that its entry of
-    largest magnitude is positive. Only the d*d Gram matrix reaches the driver.
+    largest magnitude is positive.
     """
-    g, n = gramian(vectors, vector_col)
-    d = g.shape[0]
+    d = gram.shape[0]
     if d == 0 or n_components >= d:
         return None
     k = min(n_components, n, d)
-    evals, evecs = np.linalg.eigh(g)
+    evals, evecs = np.linalg.eigh(gram)
     order = np.argsort(evals)[::-1][:k]
     sv = np.sqrt(np.clip(evals[order], 0.0, None))
     comps = evecs[:, order].T.copy()
@@ -125,12 +142,19 @@ def fit_truncated_svd(vectors: DataFrame, n_components: int = 50,
     return TruncatedBasis(sv, comps, d)
 
 
+def fit_truncated_svd(vectors: DataFrame, n_components: int = 50,
+                      vector_col: str = "vector") -> TruncatedBasis | None:
+    """Truncated SVD of the rows of ``vectors``; see :func:`truncated_basis`."""
+    sums = gramians(vectors.select(vector_col, F.lit(0).alias("_all")), "_all", vector_col)
+    return truncated_basis(*sums[0], n_components) if sums else None
+
+
 def project(vector: str | Column, basis: TruncatedBasis | None) -> Column:
     """The vector's coordinates on the basis components (identity without a basis)."""
     v = as_double_array(vector)
     if basis is None:
         return v
-    rows = F.array(*[F.array(*[F.lit(float(x)) for x in comp]) for comp in basis.components])
+    rows = F.array(*[F.lit(comp) for comp in basis.components])
     return F.transform(rows, lambda comp: F.aggregate(
         F.zip_with(v, comp, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
 

@@ -20,7 +20,7 @@ from attrition.operators.ranking import global_rank, top_fraction
 from attrition.plans import standin
 from attrition.plans.activity import vocabularies_of
 from attrition.plans.features import (DEFAULT_COMPONENTS, FeatureModel, basis_df, fit_basis,
-                                      fit_features, text_vector_rows)
+                                      fit_features, projected_texts, text_vector_rows)
 from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MemberTables, read_member_tables, read_text_vectors
 from attrition.sources.writers import write_ranked_csv, write_text_lines
@@ -53,7 +53,7 @@ def fit_ranker(tables: MemberTables, vectors: DataFrame,
                settings: RankerSettings = RankerSettings(),
                n_components: int = DEFAULT_COMPONENTS) -> tuple[FittedRanker, DataFrame]:
     features = fit_features(tables, vectors, n_components)
-    table = cut_lineage(features.vectors(tables, vectors).where(F.col("churn").isNotNull()))
+    table = features.vectors(tables, vectors).where(F.col("churn").isNotNull())
     model = train_ranker(table, None, "churn", settings)
     return FittedRanker(features, model), table
 
@@ -107,9 +107,8 @@ def project_svd(spark: SparkSession, base: str) -> DataFrame:
 
 def reduced_visit_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Per member and component: mean and sample deviation of the projected vectors."""
-    tables, vectors, basis, width = _fitted_basis(spark, base)
-    fm = FeatureModel([], [], basis, width)
-    proj = fm.projected_texts(vectors)
+    tables, vectors, basis, _ = _fitted_basis(spark, base)
+    proj = projected_texts(vectors, basis)
     per_visit = (emb.with_visit_text(tables.web_visits.select("member_id", "title", "description"))
                  .select("member_id", "text").join(proj, "text", "inner"))
     return emb.pooled_long(emb.pool_vectors(per_visit.select("member_id", "vector")),
@@ -182,15 +181,11 @@ def validation_scores(tables: MemberTables, vectors: DataFrame,
 
 
 def side_metrics(scored: DataFrame) -> DataFrame:
-    """AUC and the per-class report for each side of a validation run."""
-    out = None
-    for name in ("train", "validation"):
-        part = scored.where(F.col("split") == name)
-        auc = metrics.roc_auc(part).select(F.lit("auc").alias("label"), "auc", F.col("members").alias("support"))
-        rep = metrics.classification_report(part.withColumn("predicted", metrics.threshold()))
-        block = rep.unionByName(auc, allowMissingColumns=True).withColumn("split", F.lit(name))
-        out = block if out is None else out.unionByName(block)
-    return out
+    """The per-class report for each side of a validation run, with the side's AUC on all its rows."""
+    reports = [metrics.classification_report(scored.where(F.col("split") == name).withColumn("predicted", metrics.threshold()))
+               .withColumn("split", F.lit(name)) for name in ("train", "validation")]
+    return reports[0].unionByName(reports[1]).join(metrics.roc_auc_by(scored, "split"), "split", "left").select(
+        "split", "label", "precision", "recall", "f1", "support", "auc")
 
 
 def validation_run_to(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -205,6 +200,11 @@ def validation_run(spark: SparkSession, base: str) -> DataFrame:
     return validation_run_to(spark, base, work_dir(spark, "validation_run"))
 
 
+def validation_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """AUC and per-class metrics of a validation run, for the members it learnt from and the others."""
+    return side_metrics(validation_scores(read_member_tables(spark, base), read_text_vectors(spark, base)))
+
+
 def choose_outreach_share(spark: SparkSession, base: str) -> DataFrame:
     """Cost of contacting 50 shares of the validation ranking at five cost ratios."""
     scored = validation_scores(read_member_tables(spark, base), read_text_vectors(spark, base))

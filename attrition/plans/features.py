@@ -1,36 +1,38 @@
 """The member feature table: fitted on training tables, applied unchanged elsewhere.
 
-Fitting produces three small pieces of state, the only things that reach the
-driver: the claim-code vocabulary, the page-title vocabulary (each value with a
-safe column name) and the truncated SVD basis of the distinct page-text vectors.
-``transform`` is a lazy plan: per-member aggregates of each event table, joined
-by member with full outer joins and zero-filled.
-
-Columns, in order: ``member_id``; ``visit_emb_<c>_mean`` and ``visit_emb_<c>_std``
-interleaved; one count per known title; ``title_count``, ``title_nunique``; six
-``visits_gap_*``; six ``usage_gap_*``; one count per known code; then the label
-fields ``signup_date``, ``churn``, ``outreach`` (never features, never filled).
+Fitting produces two pieces of state. The vocabulary is a table of all claim codes and page titles, each
+with a safe column name and a place; it stays in Spark, however many titles there are. The truncated SVD
+basis of the distinct page-text vectors is small and lives on the driver.
+
+A member's features are one sparse vector. A fixed part comes first: ``visit_emb_<c>_mean`` and
+``visit_emb_<c>_std`` interleaved, ``title_count``, ``title_nunique``, six ``visits_gap_*`` and six
+``usage_gap_*``. Behind it, each vocabulary entry has its count at its place. Values outside the
+vocabulary get no place. The label fields ``signup_date``, ``churn`` and ``outreach`` ride along; they are
+never features and never filled.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrition.operators import categories as cat
 from attrition.operators import embeddings as emb
 from attrition.operators import gaps
-from attrition.plans.activity import (USAGE_STATS, VISIT_STATS, claim_code_counts_of,
-                                      page_title_counts_of, visit_counts_of)
+from attrition.operators.ranking import global_rank
+from attrition.plans.activity import USAGE_STATS, VISIT_STATS, visit_counts_of, vocabularies_of
+from attrition.session import cut_lineage, stored
 from attrition.sources.tables import MemberTables
 
 LABEL_FIELDS = ("signup_date", "churn", "outreach")
 DEFAULT_COMPONENTS = 50
+VISIT_SCALARS = ["title_count", "title_nunique"] + VISIT_STATS
 
 
 def text_vector_rows(visits: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -40,123 +42,114 @@ def text_vector_rows(visits: DataFrame, vectors: DataFrame) -> DataFrame:
                       "text", "inner")
 
 
+def projected_texts(vectors: DataFrame, basis: emb.TruncatedBasis | None) -> DataFrame:
+    """``(text, vector)`` with every text of the lookup table projected once."""
+    known = vectors.where(F.col("vector").isNotNull()).dropDuplicates(["text"])
+    return known.select("text", emb.project("vector", basis).alias("vector"))
+
+
+def category_rows(claims: DataFrame | None, visits: DataFrame) -> DataFrame:
+    """``(member_id, kind, value, n)``: how often each member has each code and title."""
+    titles = cat.category_counts(visits, "member_id", "title", "n").select(
+        "member_id", F.lit("title").alias("kind"), F.col("title").alias("value"), "n")
+    if claims is None:
+        return titles
+    codes = cat.category_counts(claims, "member_id", "icd_code", "n").select(
+        "member_id", F.lit("icd_code").alias("kind"), F.col("icd_code").alias("value"), "n")
+    return titles.unionByName(codes)
+
+
 @dataclass
 class FeatureModel:
-    """Frozen vocabularies and text basis; see the module docstring for the layout."""
+    """A frozen vocabulary ``(kind, value, column_name, place)`` of ``size`` entries, and a text basis."""
 
-    codes: list[tuple[str, str]]
-    titles: list[tuple[str, str]]
+    vocabulary: DataFrame
+    size: int
     basis: emb.TruncatedBasis | None
     width: int
-    n_components: int = DEFAULT_COMPONENTS
-    extra: dict = field(default_factory=dict)
 
     @property
     def k(self) -> int:
         return self.basis.k if self.basis is not None else self.width
 
     def embedding_columns(self) -> list[str]:
-        out = []
-        for c in range(self.k):
-            out += [f"visit_emb_{c}_mean", f"visit_emb_{c}_std"]
-        return out
-
-    def feature_columns(self) -> list[str]:
-        return (self.embedding_columns() + [n for _, n in self.titles]
-                + ["title_count", "title_nunique"] + VISIT_STATS + USAGE_STATS
-                + [n for _, n in self.codes])
+        return [f"visit_emb_{c}_{what}" for c in range(self.k) for what in ("mean", "std")]
 
-    # -- transform ---------------------------------------------------------------
-    # Parts are joined by member as a few array columns, which keeps rows narrow
-    # and code generation on; named columns are produced once, at the end.
+    def fixed_columns(self) -> list[str]:
+        """The names of the first features, which don't depend on the vocabulary."""
+        return self.embedding_columns() + VISIT_SCALARS + USAGE_STATS
 
-    def projected_texts(self, vectors: DataFrame) -> DataFrame:
-        """``(text, vector)`` with every text of the lookup table projected once."""
-        known = vectors.where(F.col("vector").isNotNull()).dropDuplicates(["text"])
-        return known.select("text", emb.project("vector", self.basis).alias("vector"))
+    # -- parts, one row for each member ------------------------------------------------
 
     def embedding_part(self, visits: DataFrame, vectors: DataFrame) -> DataFrame:
         """``(member_id, _emb)``: pooled mean and deviation per component, interleaved."""
-        proj = self.projected_texts(vectors)
-        per_visit = (emb.with_visit_text(visits.select("member_id", "title", "description"))
-                     .select("member_id", "text").join(proj, "text", "inner"))
-        pooled = emb.pool_vectors(per_visit.select("member_id", "vector"))
+        texts = emb.with_visit_text(visits.select("member_id", "title", "description")).select("member_id", "text")
+        pooled = emb.pool_vectors(texts.join(projected_texts(vectors, self.basis), "text").select("member_id", "vector"))
         pairs = F.zip_with("emb_mean", "emb_std", lambda m, sd: F.array(m, sd))
         return pooled.select("member_id", F.flatten(pairs).alias("_emb"))
 
     def visit_part(self, visits: DataFrame, vectors: DataFrame) -> DataFrame:
-        parts = [
-            self.embedding_part(visits, vectors),
-            cat.dense_counts(page_title_counts_of(visits), "member_id", "title", "visits",
-                             self.titles, "_titles"),
-            visit_counts_of(visits),
-            gaps.gap_statistics(visits, prefix="visits"),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.join(p, "member_id", "full")
-        return out
-
-    def _zero(self, name: str, size: int):
-        return F.coalesce(F.col(name), F.array_repeat(F.lit(0.0), size))
-
-    def _visit_array(self):
-        scalars = ["title_count", "title_nunique"] + VISIT_STATS
-        return F.concat(
-            self._zero("_emb", 2 * self.k).cast("array<double>"),
-            self._zero("_titles", len(self.titles)).cast("array<double>"),
-            F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in scalars]))
-
-    def _wide(self, df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
-        counts = {n for _, n in self.titles} | {n for _, n in self.codes} | {
-            "title_count", "title_nunique"}
-        cols = [F.col("_f")[i].cast("long" if n in counts else "double").alias(n)
-                for i, n in enumerate(names)]
-        return df.select("member_id", *cols, *keep)
+        return (visit_counts_of(visits).join(gaps.gap_statistics(visits, prefix="visits"), "member_id", "full")
+                .join(self.embedding_part(visits, vectors), "member_id", "full"))
+
+    def _fixed(self, scalars: list[str]) -> Column:
+        pooled = F.coalesce("_emb", F.array_repeat(F.lit(0.0), 2 * self.k)).cast("array<double>")
+        return F.concat(pooled, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in scalars]))
+
+    def member_rows(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
+        """``(member_id, fixed, signup_date, churn, outreach)`` for every member of any table."""
+        out = self.visit_part(tables.web_visits, vectors).join(
+            gaps.gap_statistics(tables.app_usage, prefix="usage"), "member_id", "full")
+        out = out.join(tables.claims.select("member_id").distinct(), "member_id", "full")
+        out = out.join(tables.churn_labels.select("member_id", *LABEL_FIELDS), "member_id", "full")
+        return out.select("member_id", self._fixed(VISIT_SCALARS + USAGE_STATS).alias("fixed"), *LABEL_FIELDS)
+
+    # -- results -----------------------------------------------------------------------
+
+    def vectors(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
+        """``(member_id, features, signup_date, churn, outreach)`` with one sparse ML vector per member."""
+        counts = cat.known_counts(category_rows(tables.claims, tables.web_visits), self.vocabulary)
+        entries = F.coalesce("counts", F.array().cast("array<struct<place:int,n:bigint>>"))
+        first = len(self.fixed_columns())
+        # The layout of a sparse vector. Written and read again, it becomes one without leaving the JVM.
+        layout = F.struct(
+            F.lit(0).cast("tinyint").alias("type"), F.lit(first + self.size).alias("size"),
+            F.concat(F.array(*map(F.lit, range(first))), F.transform(entries, lambda e: e["place"] + first)).alias("indices"),
+            F.concat("fixed", F.transform(entries, lambda e: e["n"].cast("double"))).alias("values"))
+        rows = self.member_rows(tables, vectors).join(counts, "member_id", "left").select(
+            "member_id", layout.alias("features"), *LABEL_FIELDS)
+        fields = [T.StructField("features", VectorUDT()) if f.name == "features" else f for f in rows.schema]
+        return stored(rows, T.StructType(fields))
+
+    def transform(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
+        """A row per member for reading: the fixed part in named columns, the counts as maps.
+
+        ``title_counts`` and ``icd_code_counts`` give the count for each column name of the vocabulary that
+        the member has; :func:`attrition.operators.categories.count_columns` turns chosen ones into columns.
+        """
+        rows = self.member_rows(tables, vectors)
+        return self._named(rows, self.fixed_columns(), category_rows(tables.claims, tables.web_visits),
+                           ["title", "icd_code"], list(LABEL_FIELDS))
 
     def visit_features(self, visits: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Embeddings, per-title counts, title counts and visit gap statistics."""
-        part = self.visit_part(visits, vectors).select("member_id", self._visit_array().alias("_f"))
-        names = self.embedding_columns() + [n for _, n in self.titles] + [
-            "title_count", "title_nunique"] + VISIT_STATS
-        return self._wide(part, names, [])
-
-    def feature_arrays(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
-        """``(member_id, _f, signup_date, churn, outreach)``; ``_f`` in feature order."""
-        visits = self.visit_part(tables.web_visits, vectors)
-        usage = gaps.gap_statistics(tables.app_usage, prefix="usage")
-        codes = cat.dense_counts(claim_code_counts_of(tables.claims), "member_id", "icd_code",
-                                 "claims", self.codes, "_codes")
-        # Members whose codes are all null have no counts, but they are members all the same.
-        codes = tables.claims.select("member_id").distinct().join(codes, "member_id", "left")
-        labels = tables.churn_labels.select("member_id", *LABEL_FIELDS)
-        out = visits.join(usage, "member_id", "full").join(codes, "member_id", "full")
-        out = out.join(labels, "member_id", "full")
-        f = F.concat(self._visit_array(),
-                     F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in USAGE_STATS]),
-                     self._zero("_codes", len(self.codes)).cast("array<double>"))
-        return out.select("member_id", f.alias("_f"), *LABEL_FIELDS)
+        """Embeddings, title counts and visit gap statistics, and ``title_counts`` by column name."""
+        rows = self.visit_part(visits, vectors).select("member_id", self._fixed(VISIT_SCALARS).alias("fixed"))
+        return self._named(rows, self.embedding_columns() + VISIT_SCALARS, category_rows(None, visits), ["title"], [])
 
-    def transform(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
-        """The wide feature table (one named column per feature)."""
-        return self._wide(self.feature_arrays(tables, vectors), self.feature_columns(),
-                          list(LABEL_FIELDS))
+    def _named(self, rows: DataFrame, names: list[str], counts: DataFrame, kinds: list[str], keep: list[str]) -> DataFrame:
+        whole = {"title_count", "title_nunique"}
+        fixed = [F.col("fixed")[i].cast("long" if name in whole else "double").alias(name) for i, name in enumerate(names)]
+        maps = cat.count_maps(counts, self.vocabulary, kinds)
+        none = F.create_map().cast("map<string,bigint>")
+        return rows.join(maps, "member_id", "left").select(
+            "member_id", *fixed, *[F.coalesce(f"{kind}_counts", none).alias(f"{kind}_counts") for kind in kinds], *keep)
 
-    def vectors(self, tables: MemberTables, vectors: DataFrame,
-                out_col: str = "features") -> DataFrame:
-        """``(member_id, features, labels)`` with one ML vector per member."""
-        arr = self.feature_arrays(tables, vectors)
-        return arr.select("member_id", array_to_vector("_f").alias(out_col), *LABEL_FIELDS)
+    # -- persistence -------------------------------------------------------------------
 
-    # -- persistence -------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> str:
-        vocab = ([("icd_code", v, n) for v, n in self.codes]
-                 + [("title", v, n) for v, n in self.titles])
-        (spark.createDataFrame(vocab, "kind string, value string, column_name string")
-         .coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary"))
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
         basis_df(spark, self.basis).coalesce(1).write.mode("overwrite").parquet(f"{path}/basis")
-        meta = {"width": self.width, "n_components": self.n_components,
-                "has_basis": self.basis is not None}
+        meta = {"size": self.size, "width": self.width, "has_basis": self.basis is not None}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
             "overwrite").text(f"{path}/meta")
         return path
@@ -164,9 +157,6 @@ class FeatureModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        vocab = spark.read.parquet(f"{path}/vocabulary").collect()
-        codes = sorted((r["value"], r["column_name"]) for r in vocab if r["kind"] == "icd_code")
-        titles = sorted((r["value"], r["column_name"]) for r in vocab if r["kind"] == "title")
         basis = None
         if meta["has_basis"]:
             rows = spark.read.parquet(f"{path}/basis").collect()
@@ -178,7 +168,7 @@ class FeatureModel:
                 comps[r["component"], r["dim"]] = r["loading"]
                 sv[r["component"]] = r["singular_value"]
             basis = emb.TruncatedBasis(sv, comps, d)
-        return cls(codes, titles, basis, meta["width"], meta["n_components"])
+        return cls(spark.read.parquet(f"{path}/vocabulary"), meta["size"], basis, meta["width"])
 
 
 def basis_df(spark: SparkSession, basis: emb.TruncatedBasis | None) -> DataFrame:
@@ -192,28 +182,25 @@ def basis_df(spark: SparkSession, basis: emb.TruncatedBasis | None) -> DataFrame
         rows, "component int, dim int, singular_value double, loading double")
 
 
-def fit_vocabularies(tables: MemberTables) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
-    """Code and title vocabularies as sorted (value, column_name) lists."""
-    vocab = cat.vocabulary(tables.claims, "icd_code", "icd_code").unionByName(
-        cat.vocabulary(tables.web_visits, "title", "title")).collect()
-    codes = sorted((r["value"], r["column_name"]) for r in vocab if r["kind"] == "icd_code")
-    titles = sorted((r["value"], r["column_name"]) for r in vocab if r["kind"] == "title")
-    cat.check_vocabulary(codes + titles)
-    return codes, titles
+def fit_vocabulary(tables: MemberTables) -> tuple[DataFrame, int]:
+    """All codes and titles with their column names and places, and how many they are."""
+    entries = vocabularies_of(tables.claims, tables.web_visits)
+    ranked = global_rank(entries, [F.col("kind").desc(), F.col("value").asc()], "_rank")
+    vocabulary = cut_lineage(ranked.select("kind", "value", "column_name", (F.col("_rank") - 1).cast("int").alias("place")))
+    return vocabulary, vocabulary.count()
+
+
+def vector_width(vectors: DataFrame) -> int:
+    return int(vectors.select(F.max(F.size("vector")).alias("d")).first()["d"] or 0)
 
 
 def fit_basis(visits: DataFrame, vectors: DataFrame,
               n_components: int = DEFAULT_COMPONENTS) -> tuple[emb.TruncatedBasis | None, int]:
     """Truncated SVD of the distinct training visit texts that have a vector."""
-    rows = text_vector_rows(visits, vectors)
-    width_row = vectors.select(F.max(F.size("vector")).alias("d")).first()
-    width = int(width_row["d"] or 0)
-    return emb.fit_truncated_svd(rows, n_components), width
+    return emb.fit_truncated_svd(text_vector_rows(visits, vectors), n_components), vector_width(vectors)
 
 
 def fit_features(tables: MemberTables, vectors: DataFrame,
                  n_components: int = DEFAULT_COMPONENTS) -> FeatureModel:
-    """Fit vocabularies and the text basis on training tables only."""
-    codes, titles = fit_vocabularies(tables)
-    basis, width = fit_basis(tables.web_visits, vectors, n_components)
-    return FeatureModel(codes, titles, basis, width, n_components)
+    """Fit the vocabulary and the text basis on training tables only."""
+    return FeatureModel(*fit_vocabulary(tables), *fit_basis(tables.web_visits, vectors, n_components))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_CONF = "attrition.output.dir"
 
@@ -98,13 +99,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """``df``, written as Parquet below the shared checkpoint folder and read again.
 
     Cuts the lineage like :func:`cut_lineage`, for steps that move much data: the plan is
     computed once, and its shuffle files go as soon as the table is written instead of when
     the driver next collects its garbage, so that disk use is that of the largest step and
     not their sum. The table stays until the checkpoint folder is cleaned.
+    ``schema`` gives the columns other types that are stored alike.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
@@ -115,7 +117,7 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(clean_up, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.sources.records import present, typed_columns
+
 APP_USAGE_SCHEMA = T.StructType([
     T.StructField("member_id", T.LongType()),
     T.StructField("event_type", T.StringType()),
@@ -74,39 +76,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """The columns of a headed CSV as text, missing values null.
+
+    ``multi_line`` allows line breaks inside quotes; Spark then reads each file in one task.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).csv(path, header=True, quote='"', escape='"', multiLine=multi_line)
+    return raw.select(*[present(F.col(name)).alias(name) for name in schema.names])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
-    """Read one table with a declared schema from Parquet or headed CSV."""
+    """Read one table with a declared schema from Parquet or headed CSV.
+
+    A CSV value that doesn't fit its type is null; ingest rejects the rows that have one.
+    """
     if fmt == "parquet":
         return conform(spark.read.parquet(path), schema)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("nullValue", "").option("mode", "PERMISSIVE")
-               .schema(T.StructType([T.StructField(f.name, T.StringType())
-                                     for f in schema.fields]))
-               .csv(path))
-        return _typed_from_text(raw, schema)
+        return read_csv_text(spark, path, schema).select(*typed_columns(F.array(*schema.names), schema))
     raise ValueError(f"unknown format {fmt!r}")
 
 
-_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
-
-
-def _typed_from_text(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn text columns into the declared types; missing-value tokens become null."""
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if not isinstance(field.dataType, T.StringType):
-            c = F.when(c.isin(*_MISSING_TOKENS), None).otherwise(c)
-            if isinstance(field.dataType, T.TimestampType):
-                c = F.to_timestamp(c)
-            else:
-                c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
-
-
 @dataclass(frozen=True)
 class MemberTables:
     """The four member tables of one set."""

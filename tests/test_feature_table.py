@@ -1,7 +1,9 @@
 """The wide feature table and what is fitted for it."""
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from attrition.plans import churn
+from attrition.plans import activity, churn
 from attrition.plans.features import fit_features
 from attrition.sources.tables import read_member_tables, read_text_vectors
 
@@ -24,10 +26,10 @@ def test_members_without_known_codes_are_kept(spark, sf_small, tmp_path):
     odd = spark.createDataFrame([(7, None), (8, "no such code")], "member_id long, icd_code string")
     base = _with_more(spark, sf_small, tmp_path / "members", {"test_claims": odd})
     train, test, vectors = read_member_tables(spark, base), read_member_tables(spark, base, "test_"), read_text_vectors(spark, base)
-    rows = fit_features(train, vectors).feature_arrays(test, vectors).collect()
+    rows = fit_features(train, vectors).vectors(test, vectors).collect()
     members = {r.member_id for t in (test.app_usage, test.web_visits, test.claims, test.churn_labels) for r in t.select("member_id").collect()}
     assert sorted(r.member_id for r in rows) == sorted(members) and {7, 8} <= members
-    assert all(not any(r._f) for r in rows if r.member_id in (7, 8))
+    assert all(not r.features.toArray().any() for r in rows if r.member_id in (7, 8))
 
 
 def test_vocabulary_of_any_size(spark, sf_small, tmp_path):
@@ -39,7 +41,28 @@ def test_vocabulary_of_any_size(spark, sf_small, tmp_path):
     assert len({r.column_name.lower() for r in rows}) == len(rows)
     tables, vectors = read_member_tables(spark, base), read_text_vectors(spark, base)
     fitted = fit_features(tables, vectors)
-    assert len(fitted.titles) >= 6000 and fitted.vectors(tables, vectors).first().features.size == len(fitted.feature_columns())
+    assert fitted.size == len(rows) == fitted.vocabulary.agg(F.max("place")).first()[0] + 1
+    features = {r.member_id: r.features for r in fitted.vectors(tables, vectors).collect()}
+    first = len(fitted.fixed_columns())
+    assert {f.size for f in features.values()} == {first + fitted.size}
+    assert (features[1].indices >= first).sum() == 6000 and len(features[max(features)].indices) < first + 500
+
+
+def test_vectors_agree_with_the_named_table(spark, sf_small):
+    tables, vectors = read_member_tables(spark, sf_small), read_text_vectors(spark, sf_small)
+    fitted = fit_features(tables, vectors)
+    places = {r.column_name: r.place for r in fitted.vocabulary.collect()}
+    fixed = fitted.fixed_columns()
+    features = {r.member_id: r.features.toArray() for r in fitted.vectors(tables, vectors).collect()}
+    titles = {(r.member_id, r.title): r.visits for r in activity.page_title_counts(spark, sf_small).collect()}
+    named = fitted.transform(tables, vectors).collect()
+    assert len(named) == len(features) and sum(len(r.title_counts) for r in named) == len(titles)
+    for row in named:
+        want = np.zeros(len(fixed) + fitted.size)
+        want[:len(fixed)] = [row[name] for name in fixed]
+        for name, n in (row.title_counts | row.icd_code_counts).items():
+            want[len(fixed) + places[name]] = n
+        np.testing.assert_allclose(features[row.member_id], want)
 
 
 def test_model_jobs_keep_to_their_members(spark, sf_small, tmp_path):
@@ -51,5 +74,13 @@ def test_model_jobs_keep_to_their_members(spark, sf_small, tmp_path):
     scored = churn.validation_run_to(spark, sf_small, str(tmp_path / "validation")).collect()
     labelled = read_member_tables(spark, sf_small).churn_labels.where("churn is not null").count()
     assert len({r.member_id for r in scored}) == len(scored) == labelled
-    lines = spark.read.json(str(tmp_path / "validation/metrics"))
-    assert lines.where("label = 'auc' and auc between 0 and 1").count() >= 1
+    lines = spark.read.json(str(tmp_path / "validation/metrics")).collect()
+    assert len(lines) == 10
+    for side in ("train", "validation"):
+        report = {r.label: r for r in lines if r.split == side}
+        part = [r for r in scored if r.split == side]
+        assert (report["0"].support, report["1"].support) == tuple(sum(r.churn == c for r in part) for c in (0, 1))
+        pairs = [(a.score > b.score) + (a.score == b.score) / 2 for a in part if a.churn for b in part if not b.churn]
+        assert report["accuracy"].auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+        hits = sum((r.score > 0.5) == bool(r.churn) for r in part)
+        assert report["accuracy"].f1 == pytest.approx(hits / len(part))

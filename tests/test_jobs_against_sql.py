@@ -1,7 +1,7 @@
 """Each job with a SQL statement of its result is compared with DuckDB on small tables."""
 import pytest
 
-from attrition.plans import activity, engagement, exploration, standin
+from attrition.plans import activity, drift, engagement, exploration, standin, text_vectors
 from attrition.sources import ingest
 from oracle import assert_same, run_sql
 
@@ -25,6 +25,7 @@ JOBS = [
     (ingest, "ingest_member_tables"),
     (engagement, "outreach_response"), (engagement, "matched_outreach_effect"),
     (engagement, "seniority_and_recency_features"), (engagement, "priority_condition_report"),
+    (drift, "feature_drift"), (text_vectors, "refresh_text_vectors"),
 ]
 
 

@@ -44,11 +44,18 @@ def test_vocabulary_and_counts(spark):
     vocab = sorted((r["value"], r["column_name"]) for r in
                    cat.vocabulary(claims, "icd_code", "icd_code").collect())
     assert [v for v, _ in vocab] == ["E11.9", "I10"]
-    long = cat.category_counts(claims, "member_id", "icd_code", "claims")
-    dense = cat.dense_counts(long, "member_id", "icd_code", "claims", vocab, "v").collect()
-    assert {r.member_id: r.v for r in dense} == {1: [2, 0], 2: [0, 1]}
-    unseen = cat.category_counts(spark.createDataFrame([(4, "Z71.3")], claims.schema), "member_id", "icd_code", "claims")
-    assert cat.dense_counts(unseen, "member_id", "icd_code", "claims", vocab, "v").first().v == [0, 0]
+    more = claims.unionByName(spark.createDataFrame([(4, "Z71.3"), (1, "I10")], claims.schema))
+    long = cat.category_counts(more, "member_id", "icd_code", "n").select(
+        "member_id", F.lit("icd_code").alias("kind"), F.col("icd_code").alias("value"), "n")
+    places = spark.createDataFrame([("icd_code", v, name, i) for i, (v, name) in enumerate(vocab)],
+                                   "kind string, value string, column_name string, place int")
+    got = {r.member_id: [tuple(e) for e in r.counts] for r in cat.known_counts(long, places).collect()}
+    assert got == {1: [(0, 2), (1, 1)], 2: [(1, 1)]}
+    names = [name for _, name in vocab]
+    maps = cat.count_maps(long, places, ["icd_code"])
+    assert {r.member_id: r.icd_code_counts for r in maps.collect()} == {1: {names[0]: 2, names[1]: 1}, 2: {names[1]: 1}}
+    wide = cat.count_columns(maps, "icd_code_counts", names).collect()
+    assert {tuple(r) for r in wide} == {(1, 2, 1), (2, 0, 1)}
 
 
 def test_names_distinct_ignoring_case(spark):
@@ -56,8 +63,6 @@ def test_names_distinct_ignoring_case(spark):
     names = [r["column_name"] for r in cat.vocabulary(df, "icd_code", "icd_code").collect()]
     assert len({n.lower() for n in names}) == 4
     assert all(n.replace("_", "").isalnum() and n.isascii() for n in names)
-    cat.check_vocabulary([(r["value"], r["column_name"]) for r in
-                          cat.vocabulary(df, "icd_code", "icd_code").collect()])
 
 
 def test_distinct_values(spark):

@@ -39,6 +39,19 @@ def test_svd_matches_numpy(spark):
     np.testing.assert_allclose(np.vstack(proj), x @ basis.components.T, atol=1e-9)
 
 
+def test_gram_matrices_by_group_and_any_width(spark):
+    x = np.random.default_rng(4).normal(size=(60, 1536))
+    df = spark.createDataFrame([(i % 3, x[i].tolist()) for i in range(60)] + [(1, None)], "g int, vector array<double>")
+    sums = emb.gramians(df.repartition(5), "g")
+    for g in range(3):
+        np.testing.assert_allclose(sums[g][0], x[g::3].T @ x[g::3], atol=1e-9)
+        assert sums[g][1] == 20
+    basis = emb.fit_truncated_svd(df, n_components=50)
+    proj = df.where("vector is not null").select("vector", emb.project("vector", basis).alias("p")).collect()
+    for r in proj[:5]:
+        np.testing.assert_allclose(r.p, basis.components @ r.vector, atol=1e-9)
+
+
 def test_sample_is_exact_and_seeded(spark):
     universe = spark.range(1, 1001).select(F.col("id").alias("member_id"))
     cut = sample_cut(universe, 90, 42)
@@ -65,9 +78,11 @@ def test_ranker_finds_planted_signal(spark):
 
 def test_feature_model_round_trip(spark, tmp_path):
     basis = emb.TruncatedBasis(np.array([2.0, 1.0]), np.array([[1.0, 0.0, 0.0], [0.0, 1.0, 0.0]]), 3)
-    fm = FeatureModel([("E11.9", "icd_code_E11_9_x")], [("A", "title_A_x")], basis, 3, 2)
+    vocabulary = spark.createDataFrame([("title", "A", "title_A_x", 0), ("icd_code", "E11.9", "icd_code_E11_9_x", 1)],
+                                       "kind string, value string, column_name string, place int")
+    fm = FeatureModel(vocabulary, 2, basis, 3)
     fm.save(spark, str(tmp_path / "m"))
     back = FeatureModel.load(spark, str(tmp_path / "m"))
-    assert back.codes == fm.codes and back.titles == fm.titles and back.k == 2
+    assert sorted(back.vocabulary.collect()) == sorted(vocabulary.collect()) and back.size == 2 and back.k == 2
     np.testing.assert_allclose(back.basis.components, basis.components)
-    assert back.feature_columns() == fm.feature_columns()
+    assert back.fixed_columns() == fm.fixed_columns()
