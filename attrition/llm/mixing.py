@@ -105,16 +105,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_copies:
     plan = _copies_by_cell(cells, rates, max_copies).withColumnRenamed("source", "_source").withColumnRenamed("cell", "_cell")
 
     joined = celled.join(plan, celled["source"].eqNullSafe(plan["_source"]) & (celled["cell"] == plan["_cell"]))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("n") / F.lit(SPLIT_ROWS)))
-    joined = joined.withColumn("_part", part)
-    keys = ["source", "cell", "_part"]
-    order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(2)), "doc_id", "size")
-    here = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    quota = F.round(F.col("copies") * F.col("_here") / F.col("n")).cast("long")
-    dealt = (joined.withColumn("_here", here).withColumn("_place", F.row_number().over(order))
-             .withColumn("_quota", quota))
-    copies = (F.floor(F.col("_quota") / F.col("_here"))
-              + (F.col("_place") <= F.pmod(F.col("_quota"), F.col("_here"))).cast("int")).cast("int")
+    parts = F.ceil(F.col("n") / F.lit(SPLIT_ROWS)).cast("long")
+    joined = joined.withColumn("_parts", parts).withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("_parts")))
+    # All rows of a cell have ``each`` copies. The rarer of having one more and not having it is dealt out:
+    # a part gets the difference of two running totals, so that the parts add up to the cell's number.
+    dealt = (joined.withColumn("_each", F.expr("copies div n")).withColumn("_more", F.expr("copies - _each * n"))
+             .withColumn("_rare", F.least("_more", F.col("n") - F.col("_more")))
+             .withColumn("_quota", F.expr("(_part + 1) * _rare div _parts - _part * _rare div _parts")))
+    order = Window.partitionBy("source", "cell", "_part").orderBy(F.xxhash64("doc_id", F.lit(2)), "doc_id", "size")
+    picked = F.row_number().over(order) <= F.col("_quota")
+    dealt = dealt.withColumn("_picked", picked)
+    copies = (F.col("_each") + (F.col("_picked") == (F.col("_more") == F.col("_rare"))).cast("int")).cast("int")
     return dealt.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).cast("long").alias("taken"),
                         "source", copies.alias("copies"), "row_key")
 

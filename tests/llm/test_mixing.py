@@ -51,6 +51,15 @@ def test_hot_sizes_are_split_evenly(make_docs):
     assert abs(taken["x"] - 8100) <= 6 and abs(taken["y"] - 3600) <= 60
 
 
+def test_source_that_gives_little(spark):
+    docs = spark.range(21_000).selectExpr(
+        "id AS doc_id", "if(id < 20000, 'a b c', repeat('w ', 60)) AS text",
+        "if(id < 20000, 'b', concat('c', lpad(id, 6, '0'))) AS source")
+    docs = docs.union(spark.createDataFrame([(-1, "w " * 60, "a"), (-2, "w " * 60, "a2")], docs.schema))
+    target, taken = mix_sources(docs).where("source = 'b'").selectExpr("max(target)", "sum(taken)").first()
+    assert 30 < target < 300 and abs(taken - target) <= 3
+
+
 def test_empty_and_wordless(make_docs):
     assert mix_sources(make_docs([(1, "a")]).limit(0)).count() == 0
     assert [r.taken for r in mix_sources(make_docs([(1, None), (2, " ")])).collect()] == [0, 0]
