@@ -3,6 +3,9 @@
 A block's bytes are weighted by powers of an odd number and summed up; the difference of two
 sums, divided by the first power, is then a polynomial hash of the bytes between them. Every
 hash is final-mixed to 64 well-spread bits.
+
+Such sums can't tell certain strings of a thousand bytes and more apart, whatever the weights. Words that
+long are hashed by a digest of their bytes instead.
 """
 
 from __future__ import annotations
@@ -10,12 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 BASE = 0x9E3779B97F4A7C15 | 1
 UNBASE = pow(BASE, -1, 2**64)
 BLOCK_BYTES = 2_000_000
 """Texts are hashed in blocks of about so many bytes, which bounds the memory of a task."""
 
+LONG_WORD = 512
+"""Words of so many bytes get a digest."""
+
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -45,6 +52,7 @@ class SubstringHashes:
 
     def __init__(self, data: np.ndarray):
         n = len(data)
+        self._data = data
         self._sums = np.zeros(n + 1, np.uint64)
         weighted = _power_table(BASE, n + 1)[:n] * (data.astype(np.uint64) + np.uint64(1))
         np.cumsum(weighted, out=self._sums[1:])
@@ -54,6 +62,13 @@ class SubstringHashes:
         """A 64-bit hash of each substring [start, end)."""
         return mixed((self._sums[ends] - self._sums[starts]) * self._unpower[starts])
 
+    def of_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like ``of``, but safe for strings of any length that don't overlap."""
+        hashes = self.of(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            hashes[i] = xxh3_64_intdigest(self._data[starts[i]:ends[i]].tobytes())
+        return hashes
+
     def every(self, width: int) -> np.ndarray:
         """The hashes of all substrings of ``width`` bytes, as ``of`` gives them."""
         sums = self._sums
@@ -83,7 +98,7 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return SubstringHashes(data).of(starts, ends), np.searchsorted(starts, text_ends)
+    return SubstringHashes(data).of_words(starts, ends), np.searchsorted(starts, text_ends)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -144,7 +144,7 @@ class WordEncoder:
         cut[text_starts[text_starts < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        hashes, sample, which = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+        hashes, sample, which = np.unique(SubstringHashes(data).of_words(starts, ends), return_index=True, return_inverse=True)
 
         if len(self._slots) > CACHE_WORDS:
             self._forget()
