@@ -25,13 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-FIT_ORDINARY, FIT_TOXIC, FIT_CHARS = 4000, 2000, 20_000
-"""Bounds of the labelled sample that the model is fitted on: documents of either label, and
-characters of each. Scoring reads whole texts."""
+FIT_ORDINARY, FIT_TOXIC = 4000, 2000
+"""Bounds of the labelled sample that the model is fitted on: documents of either label."""
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW_WORDS = 8
-GRAM = 7
+BEGINNING = 6
+"""Letters at the start of a word that stand for it; shorter words stand for themselves."""
 FOLDS = 4
 LEVEL = 9
 DICTIONARY_BYTES = 32_768
@@ -55,29 +55,24 @@ def _first_of_alike(texts: Iterable[list[str]]) -> list[list[str]]:
     return kept
 
 
-def _grams(word: str) -> set[str]:
-    padded = f" {word} "
-    return {padded[i:i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))}
+def _beginning(word: str) -> str:
+    """What a word has in common with its inflected forms."""
+    return word[:BEGINNING] if len(word) >= BEGINNING else f"{word} "
 
 
 def telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[list[str]]:
-    """The toxic texts, reduced to words with a part that is common there and rare elsewhere.
+    """The toxic texts, reduced to words whose beginning is common there and rare elsewhere.
 
-    The part is a run of GRAM letters in at least 2 percent of the toxic texts, at least three,
-    and 30 times as frequent among their words as among those of ordinary texts. Words count
-    rather than texts, so beginnings that only toxic texts repeat tell in languages with few labels.
+    The beginning is in at least 2 percent of the toxic texts, at least three, and 30 times as frequent
+    among their words as among those of ordinary texts. Words count rather than texts, so beginnings that
+    only toxic texts repeat tell in languages with few labels.
     """
-    among, texts_with, elsewhere = Counter(), Counter(), Counter()
-    for words in toxic:
-        found = Counter(g for word in words for g in _grams(word))
-        among.update(found)
-        texts_with.update(found.keys())
-    common = {g for g, n in texts_with.items() if n >= max(3, 0.02 * len(toxic))}
-    for word, n in Counter(word for words in ordinary for word in words).items():
-        elsewhere.update(dict.fromkeys(_grams(word) & common, n))
+    among, elsewhere = (Counter(_beginning(word) for words in texts for word in words) for texts in (toxic, ordinary))
+    texts_with = Counter(start for words in toxic for start in set(map(_beginning, words)))
     n_toxic, n_ordinary = (sum(map(len, texts)) for texts in (toxic, ordinary))
-    marks = {g for g in common if among[g] * n_ordinary >= 30 * elsewhere[g] * n_toxic}
-    reduced = ([word for word in words if not marks.isdisjoint(_grams(word))] for words in toxic)
+    marks = {start for start, n in texts_with.items() if n >= max(3, 0.02 * len(toxic))
+             and among[start] * n_ordinary >= 30 * elsewhere[start] * n_toxic}
+    reduced = ([word for word in words if _beginning(word) in marks] for words in toxic)
     return [words for words in reduced if words]
 
 
@@ -159,13 +154,25 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     ``labels`` has doc_id and toxic (0 or 1; others are left out), ``usable`` limits its rows.
     """
     known = labels if usable is None else labels.where(usable)
-    texts = []
+    samples = []
     for toxic, most in ((1, FIT_TOXIC), (0, FIT_ORDINARY)):
         ids = known.where(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         rows = docs.select("doc_id", "text").join(ids, "doc_id").select(
-            F.xxhash64("doc_id", "text").alias("_order"), F.substring("text", 1, FIT_CHARS).alias("text"))
-        texts.append([row.text for row in rows.orderBy("_order").limit(most).collect()])
-    return fit(*texts)
+            F.lit(toxic).alias("toxic"), F.xxhash64("doc_id", "text").alias("order"), "text")
+        samples.append(rows.orderBy("order").limit(most))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["order"])
+        model = fit(*([row["text"] for row in rows if row["toxic"] == toxic] for toxic in (1, 0)))
+        yield pa.RecordBatch.from_pylist([model.__getstate__() | {"evidence": model.evidence.tolist()}])
+
+    # The sample meets in one task; only the model comes back.
+    found = samples[0].unionByName(samples[1]).coalesce(1).mapInArrow(
+        fitted, "ordinary binary, toxic binary, evidence array<double>, prior double").collect()
+    if not found:
+        return fit([], [])
+    model = found[0]
+    return ToxicityModel(bytes(model.ordinary), bytes(model.toxic), np.array(model.evidence), model.prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
