@@ -14,7 +14,10 @@ here puts all of one member's events into one task:
 4. Per-member statistics use mergeable built-in aggregates (count, mean, central
    moments, min, max, and ``percentile`` with a frequency for the exact median),
    so partial aggregation happens before the shuffle by member. The zero gaps of
-   repeated instants are folded into the moments analytically.
+   repeated instants are folded into the moments analytically. ``percentile`` holds a
+   member's distinct gaps. They add up to at most the time between the member's first and
+   last event, so there are at most sqrt(2 * time / clock tick) of them, however many events
+   there are: 126,000 for three months of a millisecond clock.
 """
 
 from __future__ import annotations

@@ -3,10 +3,10 @@
 Each batch of new rows (any subset of the four member tables) is reduced to the
 per-member state the features need - instant counts for both event tables,
 (member, title) row counts, claim rows and labels - and appended to state tables
-under a folder named from the batch's key. Features are then recomputed only for
-members the batch touches and merged into a versioned feature table. The batch
-key defaults to a content fingerprint, so merging the same batch again changes
-nothing.
+under a folder named from the batch's id. Features are then recomputed only for
+members the batch touches and merged into a versioned feature table. Whoever sends a
+batch gives it an id: a batch whose id was merged before changes nothing, and batches
+with different ids count in full, even when their rows are equal.
 """
 
 from __future__ import annotations
@@ -49,12 +49,11 @@ class ActivityStore:
             "labels": batch.churn_labels.select("member_id", "churn"),
         }
 
-    def merge(self, batch: MemberTables, batch_key: str | None = None) -> bool:
-        """Merge one batch; returns False when the batch was merged before."""
-        key = batch_key or fingerprint(dict(batch.items()))
-        if self.features.applied(key):
+    def merge(self, batch: MemberTables, batch_id: str) -> bool:
+        """Merge one batch; returns False when a batch with this id was merged before."""
+        if self.features.applied(batch_id):
             return False
-        folder = "b=" + hashlib.sha1(key.encode()).hexdigest()[:20]
+        folder = "b=" + hashlib.sha1(batch_id.encode()).hexdigest()[:20]
         for name, df in self.batch_state(batch).items():
             df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/{folder}")
         touched = None
@@ -63,7 +62,7 @@ class ActivityStore:
             touched = ids if touched is None else touched.unionByName(ids)
         touched = touched.distinct()
         self.features.commit(upsert(self.features.read(), self._recompute(touched), ["member_id"]),
-                             key)
+                             batch_id)
         return True
 
     def _recompute(self, members: DataFrame) -> DataFrame:
@@ -90,8 +89,12 @@ class ActivityStore:
 
 
 def upsert_member_activity(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the member tables in ``base`` as one batch into the stored feature table."""
+    """Merge the member tables in ``base`` as one batch into the stored feature table.
+
+    The batch is named by a fingerprint of its rows, so running the job again changes nothing.
+    """
     tag = hashlib.md5(base.encode()).hexdigest()[:10]
     store = ActivityStore(spark, work_dir(spark, f"upsert_member_activity-{tag}"))
-    store.merge(read_member_tables(spark, base))
+    tables = read_member_tables(spark, base)
+    store.merge(tables, fingerprint(dict(tables.items())))
     return store.table()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.session import work_dir
-from attrition.sources.tables import CLAIMS_SCHEMA
-from attrition.streaming.store import VersionedTable, upsert
+from attrition.sources.tables import CLAIMS_SCHEMA, table_path
+from attrition.streaming.store import VersionedTable, only, upsert
 
 KEYS = ["member_id", "icd_code"]
 
@@ -52,5 +52,4 @@ def streaming_claim_code_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the claims table into claims-per-member-and-code counts."""
     tag = hashlib.md5(base.encode()).hexdigest()[:10]
     root = work_dir(spark, f"streaming_claim_code_counts-{tag}")
-    return run_claim_count_stream(spark, base, f"{root}/counts", f"{root}/checkpoint",
-                                  file_glob="claims.parquet")
+    return run_claim_count_stream(spark, only(table_path(base, "claims")), f"{root}/counts", f"{root}/checkpoint")

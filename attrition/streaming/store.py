@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def only(path: str) -> str:
+    """A pattern that matches just this path; streams read from one whether it is a file or a folder."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from attrition.operators import gaps
 from attrition.session import work_dir
-from attrition.sources.tables import APP_USAGE_SCHEMA
-from attrition.streaming.store import VersionedTable, upsert
+from attrition.sources.tables import APP_USAGE_SCHEMA, table_path
+from attrition.streaming.store import VersionedTable, only, upsert
 
 
 class UsageGapState:
@@ -81,5 +81,4 @@ def streaming_usage_gap_stats(spark: SparkSession, base: str) -> DataFrame:
     """Stream the app session table into per-member gap statistics."""
     tag = hashlib.md5(base.encode()).hexdigest()[:10]
     root = work_dir(spark, f"streaming_usage_gap_stats-{tag}")
-    return run_usage_gap_stream(spark, base, f"{root}/state", f"{root}/checkpoint",
-                                file_glob="app_usage.parquet")
+    return run_usage_gap_stream(spark, only(table_path(base, "app_usage")), f"{root}/state", f"{root}/checkpoint")

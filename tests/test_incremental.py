@@ -1,17 +1,19 @@
 """Streams and batch merges end equal to the batch jobs, and replays change nothing."""
 import datetime as dt
+import shutil
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators import gaps
-from attrition.plans.activity import claim_code_counts_of, member_activity_features_of
+from attrition.plans.activity import (claim_code_counts, claim_code_counts_of, member_activity_features_of,
+                                      usage_gap_stats)
 from attrition.sources.ingest import ingest_member_tables_to
 from attrition.sources.tables import MemberTables, read_member_tables
 from attrition.streaming.activity_store import ActivityStore
-from attrition.streaming.claims_stream import run_claim_count_stream
-from attrition.streaming.usage_stream import run_usage_gap_stream
+from attrition.streaming.claims_stream import run_claim_count_stream, streaming_claim_code_counts
+from attrition.streaming.usage_stream import run_usage_gap_stream, streaming_usage_gap_stats
 
 
 def _sorted(df, keys):
@@ -54,15 +56,43 @@ def test_upsert_batches_and_replay(spark, sf_small, tmp_path):
     halves = [t.randomSplit([0.5, 0.5], seed=9) for _, t in tables.items()]
     first = MemberTables(*(h[0] for h in halves))
     second = MemberTables(*(h[1] for h in halves))
-    assert store.merge(first)
-    assert store.merge(second)
-    assert not store.merge(first)
+    assert store.merge(first, "monday")
+    assert store.merge(second, "tuesday")
+    assert not store.merge(first, "monday")
     got = _sorted(store.table(), ["member_id"])
     assert list(got.columns) == list(ref.columns) and len(got) == len(ref)
     np.testing.assert_allclose(got.drop(columns=["churn"]).values.astype(float),
                                ref.drop(columns=["churn"]).values.astype(float), rtol=1e-9, atol=1e-9)
 
 
+def test_equal_batches_with_different_ids_both_count(spark, sf_small, tmp_path):
+    tables = read_member_tables(spark, sf_small)
+    day = tables.map(lambda name, t: t.limit(0) if name == "churn_labels" else t.limit(40))
+    day = day.map(lambda _, t: spark.createDataFrame(t.collect(), t.schema))
+    store = ActivityStore(spark, str(tmp_path / "store"))
+    assert store.merge(day, "a") and store.merge(day, "b") and not store.merge(day, "a")
+    twice = day.map(lambda _, t: t.unionByName(t))
+    got, ref = (_sorted(t, ["member_id"]) for t in (store.table(), member_activity_features_of(twice)))
+    np.testing.assert_allclose(got.drop(columns=["churn"]).values.astype(float),
+                               ref.drop(columns=["churn"]).values.astype(float), rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("files", [None, 3])
+def test_stream_jobs_read_files_and_folders(spark, sf_small, tmp_path, files):
+    base = tmp_path / "members"
+    base.mkdir()
+    for name in ("app_usage", "claims", "web_visits"):
+        if files:
+            spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(files).write.parquet(f"{base}/{name}.parquet")
+        else:
+            shutil.copy(f"{sf_small}/{name}.parquet", base)
+    got, ref = (_sorted(f(spark, str(base)), ["member_id"]) for f in (streaming_usage_gap_stats, usage_gap_stats))
+    assert len(got) == len(ref) > 0
+    np.testing.assert_allclose(got.values, ref.values, rtol=1e-9, atol=1e-9)
+    keys = ["member_id", "icd_code"]
+    assert _sorted(streaming_claim_code_counts(spark, str(base)), keys).equals(_sorted(claim_code_counts(spark, str(base)), keys))
+
+
 def test_ingest_quarantines_bad_rows(spark, tmp_path):
     src = tmp_path / "src"
     # Made-up member rows with a null id, an invalid flag and a repeated label id.
