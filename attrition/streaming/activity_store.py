@@ -2,9 +2,9 @@
 
 Each batch of new rows (any subset of the four member tables) is reduced to the
 per-member state the features need - instant counts for both event tables,
-(member, title) row counts, claim rows and labels - and appended to state tables
-under a folder named from the batch's id. Features are then recomputed only for
-members the batch touches and merged into a versioned feature table. Whoever sends a
+(member, title) row counts, claim rows and labels - and kept by member bucket.
+Features are then recomputed only for members the batch touches; their buckets alone
+are read and rewritten, so a small batch costs little however large the table is. Whoever sends a
 batch gives it an id: a batch whose id was merged before changes nothing, and batches
 with different ids count in full, even when their rows are equal.
 """
@@ -13,15 +13,14 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import gaps
 from attrition.plans.activity import activity_features_from_parts
-from attrition.session import work_dir
+from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MemberTables, read_member_tables
-from attrition.streaming.store import VersionedTable, fingerprint, upsert
+from attrition.streaming.store import BatchState, KeyedTable, bucket_of, fingerprint
 
 STATE_TABLES = ("usage_instants", "visit_instants", "title_rows", "claim_rows", "labels")
 
@@ -29,14 +28,9 @@ STATE_TABLES = ("usage_instants", "visit_instants", "title_rows", "claim_rows",
 class ActivityStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.features = VersionedTable(spark, f"{self.root}/features")
-
-    def _state(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/state/{name}")
-        except AnalysisException:
-            return None
+        root = root.rstrip("/")
+        self.features = KeyedTable(spark, f"{root}/features", ["member_id"])
+        self.state = {name: BatchState(spark, f"{root}/state/{name}") for name in STATE_TABLES}
 
     @staticmethod
     def batch_state(batch: MemberTables) -> dict[str, DataFrame]:
@@ -53,21 +47,22 @@ class ActivityStore:
         """Merge one batch; returns False when a batch with this id was merged before."""
         if self.features.applied(batch_id):
             return False
-        folder = "b=" + hashlib.sha1(batch_id.encode()).hexdigest()[:20]
+        folder = hashlib.sha1(batch_id.encode()).hexdigest()
         for name, df in self.batch_state(batch).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/{folder}")
+            self.state[name].write(df, folder)
         touched = None
         for _, df in batch.items():
             ids = df.select("member_id")
             touched = ids if touched is None else touched.unionByName(ids)
-        touched = touched.distinct()
-        self.features.commit(upsert(self.features.read(), self._recompute(touched), ["member_id"]),
-                             batch_id)
+        touched = cut_lineage(touched.distinct())
+        buckets = [row[0] for row in touched.select(bucket_of(["member_id"])).distinct().collect()]
+        if buckets:
+            self.features.upsert(self._recompute(touched, buckets), batch_id)
         return True
 
-    def _recompute(self, members: DataFrame) -> DataFrame:
+    def _recompute(self, members: DataFrame, buckets: list[int]) -> DataFrame:
         def mine(name: str) -> DataFrame:
-            return self._state(name).drop("b").join(members, "member_id", "left_semi")
+            return self.state[name].of(members, buckets)
 
         usage = mine("usage_instants").groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
         visits = mine("visit_instants").groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))

@@ -2,7 +2,7 @@
 
 Spark's stateful streaming aggregation holds the running counts in its state
 store (partitioned by member and code) and emits, per micro-batch, only the pairs
-whose count changed (update mode). Those rows replace their keys in a versioned
+whose count changed (update mode). Those rows replace their keys in a bucketed
 result table; a replayed batch id is skipped, so nothing is counted twice.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from attrition.session import work_dir
 from attrition.sources.tables import CLAIMS_SCHEMA, table_path
-from attrition.streaming.store import VersionedTable, only, upsert
+from attrition.streaming.store import KeyedTable, only
 
 KEYS = ["member_id", "icd_code"]
 
@@ -31,14 +31,14 @@ def run_claim_count_stream(spark: SparkSession, source: str, result_dir: str, ch
         reader = reader.option("pathGlobFilter", file_glob)
     counts = (reader.parquet(source).where(F.col("icd_code").isNotNull())
               .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("claims")))
-    table = VersionedTable(spark, result_dir)
+    table = KeyedTable(spark, result_dir, KEYS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         if table.applied(key):
             return
         changed = batch.select(*KEYS, F.col("claims").cast("long"))
-        table.commit(upsert(table.read(), changed, KEYS), key)
+        table.upsert(changed, key)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -1,17 +1,23 @@
-"""Versioned keyed tables on plain Parquet, for incremental jobs.
+"""Keyed tables on plain Parquet for incremental jobs, of which a commit rewrites only what it touches.
 
-Each commit writes a complete new version folder ``v=<n>`` and then appends one
-row to a commit log. A version without its log row is ignored and later
-overwritten, so a crash between the two steps loses nothing. The log also records
-the key of the batch a version applied (a stream batch id or a content
-fingerprint), which makes replaying a batch harmless.
+Rows live in buckets by a hash of their key. A commit writes new files for the buckets that its rows fall
+into, in a folder ``v=<n>`` of its own, and then appends to a log which version each of these buckets now
+has. All other buckets keep their files. A version without its log rows is ignored and later
+overwritten, so a crash between the two steps loses nothing. The log also records the id of the batch
+that a version applied, which makes replaying a batch harmless.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from attrition.session import cut_lineage
+
+BUCKETS = 64
+LOG = "version long, batch_key string, bucket int"
 
 
 def only(path: str) -> str:
@@ -20,52 +26,80 @@ def only(path: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+def bucket_of(keys: list[str], buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """A table with one row for each value of ``keys``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def log(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._log_path)
+            return self.spark.read.schema(LOG).parquet(f"{self.root}/_log")
         except AnalysisException:
             return None
 
-    def latest_version(self) -> int | None:
-        log = self.log()
-        if log is None:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
     def applied(self, batch_key: str) -> bool:
-        log = self.log()
-        return log is not None and log.where(F.col("batch_key") == batch_key).limit(1).count() > 0
+        log = self._log()
+        return log is not None and not log.where(F.col("batch_key") == batch_key).isEmpty()
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def commit(self, df: DataFrame, batch_key: str) -> int:
-        version = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        (self.spark.createDataFrame([(version, batch_key)], "version long, batch_key string")
-         .coalesce(1).write.mode("append").parquet(self._log_path))
-        return version
-
-
-def upsert(previous: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``previous`` whose keys are not in ``changed``, plus all of ``changed``."""
-    if previous is None:
-        return changed
-    kept = previous.join(changed.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(changed.select(*previous.columns))
+    def versions(self) -> dict[int, int]:
+        """The version that each bucket has now; at most BUCKETS entries."""
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.where("bucket IS NOT NULL").groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        return {row.bucket: row.version for row in rows}
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets, from these buckets' files alone; None if there are none."""
+        paths = [f"{self.root}/v={version}/_bucket={bucket}" for bucket, version in self.versions().items()
+                 if buckets is None or bucket in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def upsert(self, changed: DataFrame, batch_key: str) -> None:
+        """Replace or add the rows of ``changed``, one for each key, as the effect of a batch."""
+        changed = cut_lineage(changed.withColumn("_bucket", bucket_of(self.keys)))
+        touched = {row[0] for row in changed.select("_bucket").distinct().collect()}
+        log = self._log()
+        version = 1 + ((log.agg(F.max("version")).first()[0] or 0) if log is not None else 0)
+        rows, previous = changed, self.read(touched)
+        if previous is not None:
+            kept = previous.join(changed.select(*self.keys), self.keys, "left_anti")
+            rows = changed.unionByName(kept.withColumn("_bucket", bucket_of(self.keys)))
+        if touched:
+            # One task writes a bucket, so that it stays one file.
+            rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v={version}")
+        entries = [(version, batch_key, bucket) for bucket in touched] or [(version, batch_key, None)]
+        self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+
+class BatchState:
+    """Append-only rows by member bucket, of which a merge reads only the buckets that it needs.
+
+    A merge writes its own rows first; their columns are those that are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "member_id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Keep the rows of a batch; writing it again replaces them."""
+        bucketed = rows.withColumn("_bucket", bucket_of([self.key])).repartition("_bucket")
+        self._schema = StructType([*bucketed.schema, StructField("_batch", StringType())])
+        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/_batch={batch}")
+
+    def of(self, members: DataFrame, buckets: list[int]) -> DataFrame:
+        """The rows of ``members``, who all fall into ``buckets``, from every batch."""
+        stored = self.spark.read.schema(self._schema).option("basePath", self.root).parquet(f"{self.root}/_batch=*")
+        return stored.where(F.col("_bucket").isin(buckets)).drop("_bucket", "_batch").join(members, self.key, "left_semi")
 
 
 def fingerprint(tables: dict[str, DataFrame]) -> str:

@@ -2,50 +2,43 @@
 
 Late rows can carry any timestamp, so statistics cannot be updated from running
 moments alone: a late event splits an existing gap. The job keeps the exact
-state the statistics need, the per-member instant counts, as an append-only
-table partitioned by micro-batch, and recomputes the statistics only for members
-touched by a batch. Progress lives in the stream checkpoint; results live in a
-versioned table keyed by member, and a replayed batch id is skipped.
+state the statistics need, the per-member instant counts, by member bucket, and
+recomputes the statistics only for members touched by a batch. A batch reads and
+rewrites only its members' buckets. Progress lives in the stream checkpoint, and a
+replayed batch id is skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import gaps
-from attrition.session import work_dir
+from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import APP_USAGE_SCHEMA, table_path
-from attrition.streaming.store import VersionedTable, only, upsert
+from attrition.streaming.store import BatchState, KeyedTable, bucket_of, only
 
 
 class UsageGapState:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.results = VersionedTable(spark, f"{self.root}/stats")
-
-    def _instants(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/instants")
-        except AnalysisException:
-            return None
+        root = root.rstrip("/")
+        self.instants = BatchState(spark, f"{root}/instants")
+        self.results = KeyedTable(spark, f"{root}/stats", ["member_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         if self.results.applied(key):
             return
-        new = gaps.instants(batch.select("member_id", "timestamp"))
-        new.write.mode("overwrite").parquet(f"{self.root}/instants/batch={batch_id}")
-        stored = self._instants()
+        new = cut_lineage(gaps.instants(batch.select("member_id", "timestamp")))
+        self.instants.write(new, str(batch_id))
         touched = new.select("member_id").distinct()
-        mine = stored.join(touched, "member_id", "left_semi")
-        merged = mine.groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
-        stats = gaps.gap_statistics_from_instants(merged, prefix="usage")
-        self.results.commit(upsert(self.results.read(), stats, ["member_id"]), key)
+        buckets = [row[0] for row in touched.select(bucket_of(["member_id"])).distinct().collect()]
+        if not buckets:
+            return
+        merged = self.instants.of(touched, buckets).groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
+        self.results.upsert(gaps.gap_statistics_from_instants(merged, prefix="usage"), key)
 
     def table(self) -> DataFrame | None:
         return self.results.read()

@@ -13,6 +13,7 @@ from attrition.sources.ingest import ingest_member_tables_to
 from attrition.sources.tables import MemberTables, read_member_tables
 from attrition.streaming.activity_store import ActivityStore
 from attrition.streaming.claims_stream import run_claim_count_stream, streaming_claim_code_counts
+from attrition.streaming.store import BUCKETS, KeyedTable
 from attrition.streaming.usage_stream import run_usage_gap_stream, streaming_usage_gap_stats
 
 
@@ -77,6 +78,21 @@ def test_equal_batches_with_different_ids_both_count(spark, sf_small, tmp_path):
                                ref.drop(columns=["churn"]).values.astype(float), rtol=1e-9, atol=1e-9)
 
 
+def test_commits_rewrite_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["member_id"])
+    assert table.read() is None
+    table.upsert(spark.range(2000).selectExpr("id AS member_id", "0 AS n"), "all")
+    before = table.versions()
+    table.upsert(spark.createDataFrame([(7, 1), (5000, 1)], "member_id long, n int"), "two")
+    after = table.versions()
+    assert len(before) == BUCKETS and sum(after[b] != before[b] for b in before) <= 2
+    rows = {r.member_id: r.n for r in table.read().collect()}
+    assert len(rows) == table.read().count() == 2001 and {m for m, n in rows.items() if n} == {7, 5000}
+    assert table.applied("two") and not table.applied("three")
+    table.upsert(spark.createDataFrame([], "member_id long, n int"), "none")
+    assert table.applied("none") and table.versions() == after
+
+
 @pytest.mark.parametrize("files", [None, 3])
 def test_stream_jobs_read_files_and_folders(spark, sf_small, tmp_path, files):
     base = tmp_path / "members"
