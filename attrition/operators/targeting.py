@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.functions.columns import safe_div
 from attrition.operators.ranking import fraction_count
 
 COST_RATIOS = ("0.1", "0.2", "0.25", "0.3", "0.4")
@@ -118,3 +119,22 @@ def precision_and_lift(ranked: DataFrame, percent: int = 29, rank_col: str = "ra
                      base.alias("base_rate"))
     return out.withColumn("lift", F.when(F.col("base_rate") > 0,
                                          F.col("precision_at_k") / F.col("base_rate")))
+
+
+def contact_outcome(ranked: DataFrame, shares: DataFrame, rank_col: str = "rank", label: str = "churn") -> DataFrame:
+    """What contacting the top of ``ranked`` would have reached, for each ``(ratio, percent)`` of ``shares``.
+
+    Percents must be odd ones of the grid. Members without a label are contacted like all others, but
+    count neither as reached nor in a rate. A zero divisor gives null.
+    """
+    marked = ranked.withColumn("_known", F.col(label).isNotNull().cast("int"))
+    totals = marked.agg(F.count(F.lit(1)).alias("N"), F.count_if(F.col(label) == 1).alias("P"), F.sum("_known").alias("L"))
+    n_members, churners, labelled = (totals.select(name).scalar() for name in "NPL")
+    reached = captured_by_grid(marked, n_members, rank_col, label).withColumnRenamed("captured", "reached")
+    known = captured_by_grid(marked, n_members, rank_col, "_known").withColumnRenamed("captured", "_known")
+    rows = shares.select("ratio", "percent").join(reached, "percent").join(known, "percent").select(
+        "ratio", "percent", fraction_count(n_members, F.col("percent")).alias("contacted"), "reached",
+        (churners - F.col("reached")).alias("missed"), safe_div(F.col("reached"), F.col("_known")).alias("precision_at_k"),
+        safe_div(churners, labelled).alias("base_rate"))
+    cost = F.col("contacted").cast("decimal(20,0)") * F.col("ratio").cast("decimal(10,4)") + F.col("missed").cast("decimal(20,0)")
+    return rows.withColumn("lift_at_k", safe_div(F.col("precision_at_k"), F.col("base_rate"))).withColumn("cost", cost.cast("double"))

@@ -160,9 +160,9 @@ def train_ranker_to(spark: SparkSession, base: str, model_dir: str) -> DataFrame
     return score(fitted.model, table, ["member_id", "churn"])
 
 
-def validation_scores(tables: MemberTables, vectors: DataFrame,
-                      settings: RankerSettings = RankerSettings()) -> DataFrame:
-    """(member_id, split, churn, score) for labelled members of both sides."""
+def validation_fit(tables: MemberTables, vectors: DataFrame,
+                   settings: RankerSettings = RankerSettings()) -> tuple[FittedRanker, DataFrame]:
+    """The ranker fitted on the larger side, and :func:`validation_scores`."""
     split, cut = standin.member_split_of(tables)
     parts = standin.split_tables_of(tables, cut)
 
@@ -177,7 +177,13 @@ def validation_scores(tables: MemberTables, vectors: DataFrame,
               .unionByName(fitted.score(valid_t, vectors).select(keep).withColumn("split", F.lit("validation"))))
     out = scored.where(F.col("churn").isNotNull()).select(
         "member_id", "split", F.col("churn").cast("int"), "score")
-    return cut_lineage(out)
+    return fitted, cut_lineage(out)
+
+
+def validation_scores(tables: MemberTables, vectors: DataFrame,
+                      settings: RankerSettings = RankerSettings()) -> DataFrame:
+    """(member_id, split, churn, score) for labelled members of both sides."""
+    return validation_fit(tables, vectors, settings)[1]
 
 
 def side_metrics(scored: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.plans.exploration import WINDOW_END, WINDOW_START
+from attrition.session import cut_lineage
 from attrition.sources.tables import MemberTables, read_member_tables, read_named
 
 DAY = 86_400_000_000
@@ -187,7 +188,11 @@ FROM m LEFT JOIN churn_labels USING (member_id)
 """
 
 
-def priority_condition_report_of(tables: MemberTables) -> DataFrame:
+def population_members(tables: MemberTables) -> DataFrame:
+    """Each member once for each ``population`` it belongs to, with its counts of rows.
+
+    Spelling variants of a code count as that code. Members without a priority code are in ``other``.
+    """
     plain = F.upper(F.translate("icd_code", " .", ""))
     population = F.coalesce(*[F.when(plain == code, F.lit(name)) for code, name in PRIORITY_CODES.items()])
     one = F.lit(1).cast("long")
@@ -199,12 +204,19 @@ def priority_condition_report_of(tables: MemberTables) -> DataFrame:
         F.collect_set("_population").alias("_in"), F.count("_session").alias("_sessions"), F.count("_visit").alias("_visits"),
         F.count("_label").alias("_labels"), F.count_if(F.col("churn") == 1).alias("_churn"),
         F.count_if(F.col("outreach") == 1).alias("_outreach"))
-    spread = members.withColumn("population", F.explode(
+    return members.withColumn("population", F.explode(
         F.when(F.size("_in") > 0, F.col("_in")).otherwise(F.array(F.lit("other")))))
+
+
+def _populations() -> Column:
+    return F.array(*map(F.lit, [*PRIORITY_CODES.values(), "other"]))
+
+
+def priority_condition_report_of(tables: MemberTables) -> DataFrame:
+    spread = population_members(tables)
     totals = spread.groupBy("population").agg(F.count(F.lit(1)).alias("members"), *[
         F.sum(c).alias(c) for c in ("_labels", "_churn", "_outreach", "_sessions", "_visits")])
-    names = F.array(*map(F.lit, [*PRIORITY_CODES.values(), "other"]))
-    every = tables.claims.sparkSession.range(1).select(F.explode(names).alias("population"))
+    every = tables.claims.sparkSession.range(1).select(F.explode(_populations()).alias("population"))
     filled = every.join(totals, "population", "left").na.fill(0)
     return filled.select("population", "members", F.col("_labels").alias("labelled"), F.col("_churn").alias("churners"),
                          F.try_divide("_churn", "_labels").alias("churn_rate"), F.col("_outreach").alias("contacted"),
@@ -240,3 +252,59 @@ FROM (VALUES ('E11.9'), ('I10'), ('Z71.3'), ('other')) x(population) LEFT JOIN p
 LEFT JOIN churn_labels l ON l.member_id = p.member_id LEFT JOIN u ON u.member_id = p.member_id
 LEFT JOIN v ON v.member_id = p.member_id GROUP BY x.population
 """
+
+
+def url_section(url: str | Column) -> Column:
+    """The first part of a URL's path, '' where there is none. Query string and fragment don't count."""
+    address = F.get(F.split(F.get(F.split(url, "[?#]", 2), F.lit(0)), "://", 2), F.lit(1))
+    return F.coalesce(F.get(F.split(address, "/"), F.lit(1)), F.lit(""))
+
+
+def content_exposure_report_of(tables: MemberTables) -> DataFrame:
+    members = cut_lineage(population_members(tables).select("member_id", "population", "_visits", "_labels", "_churn"))
+    totals = members.groupBy("population").agg(
+        F.count(F.lit(1)).alias("members"), *[F.sum(c).alias(c) for c in ("_visits", "_labels", "_churn")])
+    # A member's visits to a section are one row before they meet the populations.
+    seen = tables.web_visits.groupBy("member_id", url_section("url").alias("section")).agg(F.count(F.lit(1)).alias("_n"))
+    seen = cut_lineage(seen)
+    read = seen.join(members, "member_id").groupBy("population", "section").agg(
+        F.count(F.lit(1)).alias("readers"), F.sum("_n").alias("visits"), F.sum("_labels").alias("_read_labels"),
+        F.sum("_churn").alias("_read_churn"))
+    every = seen.select("section").distinct().select(F.explode(_populations()).alias("population"), "section")
+    rows = every.join(read, ["population", "section"], "left").join(totals, "population", "left").na.fill(0)
+    return rows.select(
+        "population", "section", "members", "readers", "visits", F.try_divide("visits", "_visits").alias("visit_share"),
+        F.try_divide("_read_churn", "_read_labels").alias("reader_churn_rate"),
+        F.try_divide(F.col("_churn") - F.col("_read_churn"), F.col("_labels") - F.col("_read_labels")).alias("other_churn_rate"))
+
+
+def content_exposure_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which site sections each priority population reads, and churn of readers against its other members.
+
+    Every population is listed with every section of the site, read or not.
+    """
+    return content_exposure_report_of(read_member_tables(spark, base))
+
+
+CONTENT_EXPOSURE_REPORT_SQL = """
+WITH ids AS (SELECT member_id FROM app_usage UNION SELECT member_id FROM web_visits
+             UNION SELECT member_id FROM claims UNION SELECT member_id FROM churn_labels),
+coded AS (SELECT DISTINCT member_id, CASE UPPER(REPLACE(REPLACE(icd_code, ' ', ''), '.', ''))
+            WHEN 'E119' THEN 'E11.9' WHEN 'I10' THEN 'I10' WHEN 'Z713' THEN 'Z71.3' END AS population FROM claims),
+p AS (SELECT * FROM coded WHERE population IS NOT NULL
+      UNION ALL SELECT member_id, 'other' FROM ids
+      WHERE member_id NOT IN (SELECT member_id FROM coded WHERE population IS NOT NULL)),
+cut AS (SELECT member_id, regexp_extract(url, '^[^?#]*') AS u FROM web_visits),
+v AS (SELECT member_id, CASE WHEN u LIKE '%://%' THEN split_part(substr(u, strpos(u, '://') + 3), '/', 2) ELSE '' END AS section
+      FROM cut),
+r AS (SELECT member_id, section, COUNT(*) AS n FROM v GROUP BY ALL),
+cells AS (SELECT x.population, s.section, p.member_id, l.churn, r.n
+          FROM (VALUES ('E11.9'), ('I10'), ('Z71.3'), ('other')) x(population)
+          CROSS JOIN (SELECT DISTINCT section FROM v) s LEFT JOIN p USING (population)
+          LEFT JOIN churn_labels l ON l.member_id = p.member_id
+          LEFT JOIN r ON r.member_id = p.member_id AND r.section = s.section)
+SELECT population, section, COUNT(member_id) AS members, COUNT(n) AS readers, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS visits,
+       CAST(COALESCE(SUM(n), 0) AS DOUBLE) / NULLIF(SUM(SUM(n)) OVER (PARTITION BY population), 0) AS visit_share,
+       AVG(churn) FILTER (WHERE n IS NOT NULL) AS reader_churn_rate, AVG(churn) FILTER (WHERE n IS NULL) AS other_churn_rate
+FROM cells GROUP BY population, section
+"""

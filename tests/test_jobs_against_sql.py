@@ -25,6 +25,7 @@ JOBS = [
     (ingest, "ingest_member_tables"),
     (engagement, "outreach_response"), (engagement, "matched_outreach_effect"),
     (engagement, "seniority_and_recency_features"), (engagement, "priority_condition_report"),
+    (engagement, "content_exposure_report"),
     (drift, "feature_drift"), (text_vectors, "refresh_text_vectors"),
 ]
 
