@@ -5,7 +5,8 @@ into short cells, and an item is compared with runs of cells about as long as it
 partitioned by size, and each size class has runs of its own length. A run that shares a
 signature coordinate with an item makes a candidate, and the item's shingles are then looked for in
 the whole document. Items of a cell or less have too few shingles for minima to be dependable;
-they are found by the shingles themselves.
+they are found by the shingles themselves. Items with fewer words than a shingle are found as whole
+runs of words.
 
 Documents only test their coordinates against a bit field of the items' values, whose size is
 fixed; the hits are then joined with the items' postings.
@@ -34,8 +35,15 @@ SEEDS = mixed(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
 SALTS = mixed(np.arange(1, 1 + CLASSES * COORDINATES, dtype=np.uint64)).reshape(CLASSES, COORDINATES)
 
 
-def _shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(*word_hashes(texts), width)
+def _short_salt(words: int) -> np.ndarray:
+    """Sets the keys of items with so few words apart from all others."""
+    return mixed(np.array([10**6 + words], np.uint64))
+
+
+def _has_short(item: np.ndarray, words: np.ndarray) -> bool:
+    """Whether the few word hashes of ``item`` stand in a row among ``words``."""
+    runs = max(len(words) - len(item) + 1, 0)
+    return bool(np.logical_and.reduce([words[k:k + runs] == word for k, word in enumerate(item)]).any())
 
 
 def item_keys(shingles: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
@@ -50,12 +58,14 @@ def item_keys(shingles: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
     return size, np.array([(shingles * seed).min() for seed in SEEDS]) ^ SALTS[size]
 
 
+def _known(key: np.ndarray, field: np.ndarray) -> np.ndarray:
+    """Where the bit of a key is set."""
+    at = key & np.uint64(2**FIELD_BITS - 1)
+    return np.flatnonzero(field[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+
+
 def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The posting keys of shingles and runs of cells that the bit field knows, and the text each is in."""
-    def known(key: np.ndarray) -> np.ndarray:
-        at = key & np.uint64(2**FIELD_BITS - 1)
-        return np.flatnonzero(field[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-
     counts = np.diff(first)
     cells = -(-counts // CELL)
     text = np.repeat(np.arange(len(counts)), cells)
@@ -63,7 +73,7 @@ def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes:
     keys, texts = [], []
     if 0 in classes:
         key = hashes ^ SALTS[0, 0]
-        hit = known(key)
+        hit = _known(key, field)
         keys.append(key[hit])
         texts.append(np.repeat(np.arange(len(counts)), counts)[hit])
     for k, seed in enumerate(SEEDS) if len(text) else ():
@@ -75,7 +85,7 @@ def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes:
                 wide = run.copy()
                 np.minimum(run[:-length], one[length:], out=wide[:-length])
                 key = wide ^ SALTS[size, k]
-                hit = known(key)
+                hit = _known(key, field)
                 keys.append(key[hit])
                 texts.append(text[hit])
             longer = run.copy()
@@ -84,16 +94,35 @@ def run_hits(hashes: np.ndarray, first: np.ndarray, field: np.ndarray, classes:
     return (np.concatenate(keys), np.concatenate(texts)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _postings(items: DataFrame, width: int, percent: int) -> DataFrame:
-    """``item_id``, ``item`` (its text), ``size`` and ``keys`` of items with at least ``width`` words."""
+def _short_hits(words: np.ndarray, first: np.ndarray, field: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The posting keys of runs of few words that the bit field knows, and the text each is in."""
+    keys, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for n in lengths:
+        hashes, begins = shingle_hashes(words, first, n)
+        key = hashes ^ _short_salt(n)
+        hit = _known(key, field)
+        keys.append(key[hit])
+        texts.append(np.searchsorted(begins, hit, "right") - 1)
+    return np.concatenate(keys), np.concatenate(texts)
+
+
+def _postings(items: DataFrame, width: int, percent: int, least: int) -> DataFrame:
+    """``item_id``, ``item`` (its text), ``size`` and ``keys`` of items with at least ``least`` words.
+
+    Items with fewer than ``width`` words have the negative number of their words as size.
+    """
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
             words, first = word_hashes(texts) if texts else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
             hashes, begins = shingle_hashes(words, first, width)
-            for i in np.flatnonzero(np.diff(first) >= width).tolist():
-                size, keys = item_keys(hashes[begins[i]:begins[i + 1]], percent)
+            for i in np.flatnonzero(np.diff(first) >= least).tolist():
+                n = int(first[i + 1] - first[i])
+                if n < width:
+                    size, keys = -n, shingle_hashes(words[first[i]:first[i + 1]], np.array([0, n]), n)[0] ^ _short_salt(n)
+                else:
+                    size, keys = item_keys(hashes[begins[i]:begins[i + 1]], percent)
                 rows.append((i, size, keys.view(np.int64)))
             at = pa.array([i for i, _, _ in rows], pa.int64())
             yield pa.RecordBatch.from_arrays([
@@ -116,16 +145,20 @@ def _field(postings: DataFrame) -> np.ndarray:
     return field.view(np.uint8)
 
 
-def _contained(docs: DataFrame, items: DataFrame, width: int, percent: int) -> DataFrame:
-    postings = cut_lineage(_postings(items, width, percent))
+def _contained(docs: DataFrame, items: DataFrame, width: int, percent: int, least: int = 1) -> DataFrame:
+    postings = cut_lineage(_postings(items, width, percent, least))
     field = docs.sparkSession.sparkContext.broadcast(_field(postings))
-    classes = [row[0] for row in postings.select("size").distinct().collect()]
+    sizes = [row[0] for row in postings.select("size").distinct().collect()]
+    classes, short = [size for size in sizes if size >= 0], [-size for size in sizes if size < 0]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or b"" for text in batch.column(2).cast(pa.binary()).to_pylist()]
             for part in blocks(texts):
-                keys, at = run_hits(*_shingles(texts[part], width), field.value, classes)
+                words, first = word_hashes(texts[part])
+                hits = (run_hits(*shingle_hashes(words, first, width), field.value, classes),
+                        _short_hits(words, first, field.value, short))
+                keys, at = map(np.concatenate, zip(*hits))
                 rows, which = np.unique(at, return_inverse=True)
                 order = np.argsort(which, kind="stable")
                 lists = pa.ListArray.from_arrays(np.searchsorted(which[order], np.arange(len(rows) + 1)).astype(np.int32),
@@ -147,8 +180,12 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, percent: int) -> D
             texts, wanted = (batch.column(i).cast(pa.binary()).to_pylist() for i in (3, 4))
             shares = []
             for part in blocks(texts):
-                (docs_, d), (items_, i) = _shingles(texts[part], width), _shingles(wanted[part], width)
+                (words, first), (few, begins) = word_hashes(texts[part]), word_hashes(wanted[part])
+                (docs_, d), (items_, i) = shingle_hashes(words, first, width), shingle_hashes(few, begins, width)
                 for n in range(part.stop - part.start):
+                    if begins[n + 1] - begins[n] < width:
+                        shares.append((int(_has_short(few[begins[n]:begins[n + 1]], words[first[n]:first[n + 1]])), 1))
+                        continue
                     item = np.unique(items_[i[n]:i[n + 1]])
                     shares.append((int(np.isin(item, docs_[d[n]:d[n + 1]]).sum()), len(item)))
             enough = pa.array([100 * found >= percent * size for found, size in shares], pa.bool_())
@@ -166,15 +203,19 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
     Returns ``doc_id``, ``item_id`` and ``containment``, once for each document text and item;
     documents without such an item have no row. Shingles are runs of ``width`` words, A-Z lowered.
-    Items with fewer words are too short to tell a copy from chance and are not looked for; null
-    and empty texts contain nothing.
+    Items with fewer words are contained where all their words stand in a row. Null and empty texts
+    contain nothing and are in no document.
     """
     return _contained(docs, items, width, percent).select("doc_id", "item_id", "containment")
 
 
 def without_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that contain an item; all other rows stay as they are."""
-    found = _contained(docs, items, width, percent).select(F.col("row_key").alias("_row_key")).distinct()
+    """``docs`` without the rows that contain an item; all other rows stay as they are.
+
+    An item with fewer than ``width`` words, such as a short answer, also occurs in clean documents by
+    chance, so it removes none.
+    """
+    found = _contained(docs, items, width, percent, least=width).select(F.col("row_key").alias("_row_key")).distinct()
     return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(found, "_row_key", "left_anti")
             .select(*docs.columns))
 

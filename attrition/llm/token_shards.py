@@ -33,6 +33,8 @@ from attrition.session import cut_lineage, work_dir
 
 END_ID = 0
 CACHE_WORDS = 600_000
+PIECE_IDS = 4_000_000
+"""Shards are read front to end in pieces of about so many ids; a longer document is one piece."""
 LEVEL_ROOM = 2
 """Bits a level has for each key that reaches it."""
 
@@ -188,13 +190,31 @@ class Shard:
         width = self._dtype.itemsize
         return np.frombuffer(self._file.read_at((end - start) * width, start * width), self._dtype)
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The position of the document with each key (its first row, if the key repeats), or -1."""
+        keys = keys.astype(np.int64).view(np.uint64)
+        numbers = index_numbers(self.index, keys)
+        known = np.flatnonzero(numbers >= 0)
+        known = known[self.index["fingerprints"][numbers[known]] == _fingerprints(keys[known])]
+        out = np.full(len(keys), -1, np.int64)
+        out[known] = self.index["rows"][numbers[known]]
+        return out
+
     def get(self, key: int) -> np.ndarray | None:
         """The ids of the document with this key (its first row, if the key repeats), or None."""
-        keys = np.array([key], np.int64).view(np.uint64)
-        number = index_numbers(self.index, keys)[0]
-        if number < 0 or self.index["fingerprints"][number] != _fingerprints(keys)[0]:
-            return None
-        return self.document(int(self.index["rows"][number]))
+        place = int(self.places(np.array([key]))[0])
+        return None if place < 0 else self.document(place)
+
+    def checksums(self) -> np.ndarray:
+        """The crc32 of each document's ids as 32-bit numbers, by position. The file is read in large pieces."""
+        offsets, width, out = self.index["offsets"].astype(np.int64), self._dtype.itemsize, []
+        while len(out) < len(offsets) - 1:
+            first = len(out)
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_IDS, "right")) - 1)
+            bounds = offsets[first:last + 1] - offsets[first]
+            ids = np.frombuffer(self._file.read_at(int(bounds[-1]) * width, int(offsets[first]) * width), self._dtype).astype("<u4")
+            out += [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        return np.array(out, np.int64)
 
 
 def _write_index(files: fs.FileSystem, name: str, keys: np.ndarray, known: np.ndarray,
@@ -257,17 +277,25 @@ def read_shards(shards: DataFrame) -> DataFrame:
     """Each document of the shards that :func:`write_shards` lists, read from the files.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    ``ids_crc32``, the checksum of its ids as 32-bit numbers.
+    ``ids_crc32``, the checksum of its ids as 32-bit numbers. Documents are looked up by key;
+    rows without a key, and further rows with the same one, by their position. A key that the
+    index doesn't find is an error.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row["path"])
                 offsets, keys, known = (shard.index[k] for k in ("offsets", "keys", "known"))
-                crcs = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(keys))]
+                first = known.copy()
+                first[1:] &= (keys[1:] != keys[:-1]) | ~known[:-1]
+                places = np.arange(len(keys))
+                places[first] = shard.places(keys[first])
+                if (places < 0).any():
+                    raise ValueError(f"the index of {row['path']} lacks keys of its documents")
+                starts = offsets.astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(keys, mask=~known), "start": offsets[:-1].astype(np.int64) + row["start"],
-                    "n_tokens": np.diff(offsets).astype(np.int64), "ids_crc32": pa.array(crcs, pa.int64())})
+                    "doc_id": pa.array(keys, mask=~known), "start": starts[places] + row["start"],
+                    "n_tokens": np.diff(starts)[places], "ids_crc32": shard.checksums()[places]})
 
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = shards.select("path", "start", "shard").repartition(tasks, "shard")

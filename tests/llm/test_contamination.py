@@ -7,9 +7,10 @@ from test_near_duplicates import shingles
 def plain(docs, items, width=5):
     found = set()
     for doc, text in docs:
-        have = shingles(text, width)
+        by_width = {k: shingles(text, k) for k in range(1, width + 1)}
         for item, wanted in items:
-            want = {s for s in shingles(wanted, width) if len(s) == width}
+            want = shingles(wanted, width)
+            have = by_width[min(map(len, want), default=width)]
             if want and 100 * len(want & have) >= 80 * len(want):
                 found.add((doc, item))
     return found
@@ -33,7 +34,7 @@ def test_same_as_looking_for_every_item(spark, sf_mid, make_docs):
     assert {(r.doc_id, r.item_id) for r in contained_items(docs, table).collect()} == want
     left = without_items(docs, table)
     assert left.columns == docs.columns
-    hit = {doc for doc, _ in want}
+    hit = {doc for doc, _ in plain([(r.doc_id, r.text) for r in docs.collect()], [i for i in items if len((i[1] or "").split()) >= 5])}
     assert sorted(str(r.doc_id) for r in left.collect()) == sorted(
         [str(r.doc_id) for r in docs.collect() if r.doc_id not in hit] + ["5101"])
 
@@ -52,3 +53,11 @@ def test_every_very_short_item_is_found(spark, make_docs):
     docs = make_docs([(n, " ".join([*rng.choices(words, k=40), text, *rng.choices(words, k=40)])) for n, text in items])
     found = contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n, _ in items}
+
+
+def test_short_answers_are_found_but_remove_nothing(spark, make_docs):
+    items = spark.createDataFrame([(1, "New York City"), (2, "yes"), (3, " "), (4, None)], "item_id long, text string")
+    docs = make_docs([(1, "in new york  city today"), (2, "new york, city"), (3, "Yes"), (4, "new york"), (5, ""), (6, None)])
+    found = contained_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1.0), (3, 2, 1.0)]
+    assert without_items(docs, items).count() == 6

@@ -52,3 +52,24 @@ def test_shards_round_trip(path, spark, make_docs, tmp_path):
         assert r.start == start and r.ids_crc32 in [zlib.crc32(np.array(x, "<u4").tobytes()) for x in want[r.doc_id]]
         start += r.n_tokens
     assert read_shards(write_shards(docs.limit(0), str(tmp_path / "none"), path)).count() == 0
+
+
+def test_documents_are_read_through_the_index(path, spark, make_docs, tmp_path):
+    shards = write_shards(make_docs([(n, "word " * (n + 1)) for n in range(40)]), str(tmp_path / "shards"), path)
+    right = {r.doc_id: tuple(r) for r in read_shards(shards).collect()}
+    for shard in shards.collect():
+        name = shard.path.removeprefix("file:") + ".idx"
+        index = dict(np.load(name))
+        index["rows"] = index["rows"][::-1]
+        with open(name, "wb") as f:
+            np.savez(f, **index)
+    wrong = {r.doc_id: tuple(r) for r in read_shards(shards).collect()}
+    assert wrong.keys() == right.keys() and wrong != right
+
+
+def test_large_pieces_hold_whole_documents(path, spark, make_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr("attrition.llm.token_shards.PIECE_IDS", 7)
+    shards = write_shards(make_docs([(n, "word " * (n * 5 % 13)) for n in range(30)]), str(tmp_path / "shards"), path)
+    for shard in map(Shard, [r.path for r in shards.collect()]):
+        want = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(shard.index["keys"]))]
+        assert shard.checksums().tolist() == want
