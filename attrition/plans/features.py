@@ -33,6 +33,8 @@ from attrition.sources.tables import MemberTables
 LABEL_FIELDS = ("signup_date", "churn", "outreach")
 DEFAULT_COMPONENTS = 50
 VISIT_SCALARS = ["title_count", "title_nunique"] + VISIT_STATS
+FEATURE_GROUPS = ("embeddings", "titles", "visit_gaps", "usage_gaps", "pages", "claims")
+"""Pooled text vectors, title counts, visit gaps, session gaps, visits by title, claims by code: in vector order."""
 
 
 def text_vector_rows(visits: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -59,6 +61,19 @@ def category_rows(claims: DataFrame | None, visits: DataFrame) -> DataFrame:
     return titles.unionByName(codes)
 
 
+def as_vectors(rows: DataFrame, without: tuple[int, int] | None = None) -> DataFrame:
+    """Rows of :meth:`FeatureModel.sparse_rows` with ML vectors; the places from ``without`` up to its end are 0."""
+    if without:
+        entries = F.zip_with("features.indices", "features.values", lambda i, v: F.struct(i.alias("i"), v.alias("v")))
+        kept = F.filter(entries, lambda e: (e["i"] < without[0]) | (e["i"] >= without[1]))
+        rows = rows.withColumn("features", F.struct(
+            "features.type", "features.size", F.transform(kept, lambda e: e["i"]).alias("indices"),
+            F.transform(kept, lambda e: e["v"]).alias("values")))
+    # The struct is laid out as a sparse vector. Written and read again, it becomes one without leaving the JVM.
+    fields = [T.StructField("features", VectorUDT()) if f.name == "features" else f for f in rows.schema]
+    return stored(rows, T.StructType(fields))
+
+
 @dataclass
 class FeatureModel:
     """A frozen vocabulary ``(kind, value, column_name, place)`` of ``size`` entries, and a text basis."""
@@ -106,20 +121,27 @@ class FeatureModel:
 
     # -- results -----------------------------------------------------------------------
 
-    def vectors(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
-        """``(member_id, features, signup_date, churn, outreach)`` with one sparse ML vector per member."""
+    def sparse_rows(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
+        """Like :meth:`vectors`, with the parts of each sparse vector in a struct."""
         counts = cat.known_counts(category_rows(tables.claims, tables.web_visits), self.vocabulary)
         entries = F.coalesce("counts", F.array().cast("array<struct<place:int,n:bigint>>"))
         first = len(self.fixed_columns())
-        # The layout of a sparse vector. Written and read again, it becomes one without leaving the JVM.
         layout = F.struct(
             F.lit(0).cast("tinyint").alias("type"), F.lit(first + self.size).alias("size"),
             F.concat(F.array(*map(F.lit, range(first))), F.transform(entries, lambda e: e["place"] + first)).alias("indices"),
             F.concat("fixed", F.transform(entries, lambda e: e["n"].cast("double"))).alias("values"))
-        rows = self.member_rows(tables, vectors).join(counts, "member_id", "left").select(
+        return self.member_rows(tables, vectors).join(counts, "member_id", "left").select(
             "member_id", layout.alias("features"), *LABEL_FIELDS)
-        fields = [T.StructField("features", VectorUDT()) if f.name == "features" else f for f in rows.schema]
-        return stored(rows, T.StructType(fields))
+
+    def vectors(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
+        """``(member_id, features, signup_date, churn, outreach)`` with one sparse ML vector per member."""
+        return as_vectors(self.sparse_rows(tables, vectors))
+
+    def group_places(self) -> dict[str, tuple[int, int]]:
+        """The first place of each group of features, and the place after its last."""
+        ends = np.cumsum([2 * self.k, 2, len(VISIT_STATS), len(USAGE_STATS), self.vocabulary.where("kind = 'title'").count()]).tolist()
+        edges = [0, *ends, len(self.fixed_columns()) + self.size]
+        return dict(zip(FEATURE_GROUPS, zip(edges[:-1], edges[1:])))
 
     def transform(self, tables: MemberTables, vectors: DataFrame) -> DataFrame:
         """A row per member for reading: the fixed part in named columns, the counts as maps.

@@ -7,8 +7,9 @@ import pytest
 from attrition.operators.drift import column_drift
 from attrition.operators.metrics import roc_auc_by
 from attrition.operators.model import RankerSettings
+from attrition.plans.features import FEATURE_GROUPS, as_vectors, fit_features
 from attrition.plans.text_vectors import merge_vectors, refresh_text_vectors_to
-from attrition.plans.tuning import cross_validate, fold_bases, member_folds
+from attrition.plans.tuning import cross_validate, fold_bases, member_folds, select_feature_groups_of
 from attrition.sources.tables import read_member_tables, read_text_vectors
 
 
@@ -68,6 +69,31 @@ def test_cross_validation_scores_each_fold(spark, sf_small):
     assert all(r.auc is None or 0 <= r.auc <= 1 for r in rows)
 
 
+def test_left_out_features_are_zero(spark, sf_small):
+    tables, vectors = read_member_tables(spark, sf_small), read_text_vectors(spark, sf_small)
+    model = fit_features(tables, vectors, 3)
+    names = model.fixed_columns() + [r.kind for r in model.vocabulary.orderBy("place").collect()]
+    starts = {"embeddings": "visit_emb_", "titles": "title_", "visit_gaps": "visits_gap_", "usage_gaps": "usage_gap_",
+              "pages": "title", "claims": "icd_code"}
+    rows, fixed = model.sparse_rows(tables, vectors), len(model.fixed_columns())
+    full = {r.member_id: r.features.toArray() for r in as_vectors(rows).collect()}
+    for group, places in model.group_places().items():
+        out = np.array([name.startswith(starts[group]) and (i >= fixed) == (group in ("pages", "claims")) for i, name in enumerate(names)])
+        assert out.any()
+        for r in as_vectors(rows, places).collect():
+            np.testing.assert_array_equal(r.features.toArray(), np.where(out, 0, full[r.member_id]))
+
+
+def test_feature_groups_are_compared_with_all_features(spark, sf_small):
+    tables, vectors = read_member_tables(spark, sf_small), read_text_vectors(spark, sf_small)
+    quick = RankerSettings(trees=2)
+    rows = {r.left_out: r for r in select_feature_groups_of(tables, vectors, quick).collect()}
+    assert set(rows) == {"none", *FEATURE_GROUPS}
+    folds = [r.auc for r in cross_validate(tables, vectors, [quick]).collect() if r.auc is not None]
+    assert rows["none"].mean_auc == pytest.approx(np.mean(folds)) and not rows["none"].needed
+    assert all(r.auc_loss == rows["none"].mean_auc - r.mean_auc and r.needed == (r.auc_loss > 0) for r in rows.values())
+
+
 def test_vector_merge(spark, tmp_path):
     day = [dt.datetime(2026, 6, d) for d in (1, 2, 3)]
     store = spark.createDataFrame([("a", [1.0, 1.0]), ("b", [2.0, 2.0])], "text string, vector array<float>")
