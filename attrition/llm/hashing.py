@@ -75,11 +75,11 @@ class SubstringHashes:
         return mixed((sums[width:] - sums[:-width]) * self._unpower[: max(len(sums) - width, 0)])
 
 
-def blocks(texts: Sequence[bytes]) -> Iterator[slice]:
-    """Runs of consecutive texts of about BLOCK_BYTES together; a longer text is one block."""
+def blocks(texts: Sequence[bytes], most: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Runs of consecutive texts of about ``most`` bytes together; a longer text is one block."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_BYTES:
+        if size and size + len(text) > most:
             yield slice(start, i)
             start, size = i, 0
         size += len(text) + 1

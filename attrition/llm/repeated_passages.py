@@ -8,7 +8,8 @@ comparing:
 1. Runs whose stand-in occurs once in the corpus are done: nothing repeats them.
 2. A run that an earlier document has in full goes as a whole, by one hash of all its bytes.
 3. Where a stand-in has several different runs, as at the edges of a repeated passage, the first
-   occurrence of each is split into shorter runs by longer parts, and these are compared alike.
+   occurrence of each is split into shorter runs by longer parts, and these are compared alike. Only
+   the bytes of such runs are read for it, not their texts again.
 
 In the end a part is a whole string. Each step groups or joins by a hash, and what comes back to a
 document is limited by its own length. Hashes have 64 bits.
@@ -33,6 +34,9 @@ LENGTH = 50
 PARTS = (32, 8, 1)
 """Parts in a string at each splitting, powers of two; a part has LENGTH + 1 bytes less these."""
 
+BLOCK = 300_000
+"""Texts are read in blocks of about so many bytes, whose hashes fit a processor's cache."""
+
 
 class Runs(NamedTuple):
     """Runs of strings in a block of texts, in order."""
@@ -78,8 +82,8 @@ def read_block(texts: list[bytes]) -> tuple[SubstringHashes, np.ndarray, Runs]:
     return SubstringHashes(np.frombuffer(b"".join(texts), np.uint8)), offsets, Runs(offsets[:-1], counts, none, none)
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+def _texts(column: pa.Array) -> list[bytes]:
+    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
 def _hashes_of(column: pa.Array, rows: slice) -> tuple[np.ndarray, np.ndarray]:
@@ -88,60 +92,95 @@ def _hashes_of(column: pa.Array, rows: slice) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(lists.flatten()).view(np.uint64), np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
 
 
+def _in_row(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One key for each value and its row."""
+    return values ^ (rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def _among(values: np.ndarray, rows: np.ndarray, listed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Whether each value is listed in its own row."""
-    keys = [v ^ (r.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for v, r in ((values, rows), listed)]
-    return np.isin(*keys)
+    return np.isin(_in_row(values, rows), _in_row(*listed))
 
 
-def _runs_at(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The distinct runs of each (place, text) at a level, within the listed runs of the levels before."""
+def _split_batch(batch: pa.RecordBatch, parts: int) -> Iterator[tuple[bytes, np.ndarray, Runs]]:
+    """Blocks of the texts of each (place, texts), with their runs and the row of each run."""
+    lists = batch.column(1)
+    texts, owners = _texts(lists.flatten()), np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+    for part in blocks(texts, BLOCK):
+        hashes, offsets, runs = read_block(texts[part])
+        runs = split(hashes, runs, parts)
+        yield b"".join(texts[part]), owners[part][np.searchsorted(offsets, runs.starts, "right") - 1], runs
+
+
+def _runs_at(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The distinct runs of each (place, texts)."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, places = _texts(batch), np.asarray(batch.column(0))
-            for part in blocks(texts):
-                hashes, offsets, runs = read_block(texts[part])
-                for step in range(level + 1):
-                    if step:
-                        rows = np.searchsorted(offsets, runs.starts, "right") - 1
-                        runs = runs.where(_among(runs.whole, rows, _hashes_of(batch.column(2), part)))
-                    runs = split(hashes, runs, PARTS[step])
-                rows = np.searchsorted(offsets, runs.starts, "right") - 1
-                order = np.lexsort((runs.whole, rows))
-                rows, runs = rows[order], runs.where(order)
-                new = np.append(True, (rows[1:] != rows[:-1]) | (runs.whole[1:] != runs.whole[:-1]))[:len(rows)]
+            places = np.asarray(batch.column(0))
+            for _, rows, runs in _split_batch(batch, parts):
+                keys = _in_row(runs.whole, rows)
+                order = np.argsort(keys)
+                keys = keys[order]
+                new = order[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
                 yield pa.RecordBatch.from_pydict({
-                    "place": places[part][rows[new]], "stand_in": runs.stand_ins[new].view(np.int64),
+                    "place": places[rows[new]], "stand_in": runs.stand_ins[new].view(np.int64),
                     "run": runs.whole[new].view(np.int64)})
     return task
 
 
+def _bytes_of(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The listed runs of each (place, texts, runs), as texts of their own."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[set[bytes]] = [set() for _ in range(len(batch))]
+            for data, rows, runs in _split_batch(batch, parts):
+                if not len(rows):
+                    continue
+                listed = _among(runs.whole, rows - rows[0], _hashes_of(batch.column(2), slice(rows[0], rows[-1] + 1)))
+                ends = runs.starts + runs.counts + LENGTH - 1
+                for row, start, end in zip(rows[listed].tolist(), runs.starts[listed].tolist(), ends[listed].tolist()):
+                    out[row].add(data[start:end])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([list(texts) for texts in out], pa.list_(pa.binary()))], names=["place", "texts"])
+    return task
+
+
+def _covered(texts: list[bytes], divided: pa.Array, earlier: pa.Array) -> Iterator[np.ndarray]:
+    """Whether each byte of each text lies in a run that is listed as earlier."""
+    for part in blocks(texts, BLOCK):
+        hashes, offsets, runs = read_block(texts[part])
+        in_parts, in_full = _hashes_of(divided, part), _hashes_of(earlier, part)
+        edges = np.zeros(offsets[-1] + 1, np.int64)
+        for parts in PARTS:
+            runs = split(hashes, runs, parts)
+            rows = np.searchsorted(offsets, runs.starts, "right") - 1
+            gone = _among(runs.whole, rows, in_full)
+            begins, counts = runs.starts[gone], runs.counts[gone]
+            np.add.at(edges, begins, 1)
+            np.add.at(edges, begins + counts + LENGTH - 1, -1)
+            runs = runs.where(~gone & _among(runs.whole, rows, in_parts))
+        covered = np.cumsum(edges) > 0
+        yield from (covered[start:end] for start, end in zip(offsets[:-1], offsets[1:]))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each (place, text, runs, earlier).
 
-    ``earlier`` lists the runs that earlier texts have in full, ``runs`` those that were split.
+    ``earlier`` lists the runs that earlier texts have in full, ``runs`` those that were split. A
+    text without earlier runs stays as it is.
     """
     for batch in batches:
-        texts, out = _texts(batch), []
-        for part in blocks(texts):
-            hashes, offsets, runs = read_block(texts[part])
-            divided, earlier = (_hashes_of(batch.column(i), part) for i in (2, 3))
-            runs = runs.where(np.isin(np.arange(len(runs.starts)), np.append(divided[1], earlier[1])))
-            edges = np.zeros(offsets[-1] + 1, np.int64)
-            for parts in PARTS:
-                runs = split(hashes, runs, parts)
-                rows = np.searchsorted(offsets, runs.starts, "right") - 1
-                gone = _among(runs.whole, rows, earlier)
-                begins, counts = runs.starts[gone], runs.counts[gone]
-                np.add.at(edges, begins, 1)
-                np.add.at(edges, begins + counts + LENGTH - 1, -1)
-                runs = runs.where(~gone & _among(runs.whole, rows, divided))
-            covered = np.cumsum(edges) > 0
-            for text, start in zip(texts[part], offsets):
-                gone = covered[start:start + len(text)]
+        texts, out = _texts(batch.column(1)), []
+        repeating = np.flatnonzero(np.asarray(batch.column(3).is_valid()))
+        covered = _covered([texts[i] for i in repeating], *(batch.column(i).take(pa.array(repeating)) for i in (2, 3)))
+        repeating = set(repeating.tolist())
+        for i, text in enumerate(texts):
+            kept, spans = text, 0
+            if i in repeating:
+                gone = next(covered)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+            out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
         columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(
             [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
@@ -161,17 +200,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-    found, divided, texts = [], [], placed
-    for level in range(len(PARTS)):
-        runs = texts.mapInArrow(_runs_at(level), "place long, stand_in long, run long")
+    found, divided = [], []
+    texts = placed.select("place", F.array(F.col("text").cast("binary")).alias("texts"))
+    for level, parts in enumerate(PARTS):
+        if level:
+            texts = stored(texts.join(_listed(divided[-1:], "runs"), "place").select("place", "texts", "runs").mapInArrow(
+                _bytes_of(PARTS[level - 1]), "place long, texts array<binary>"))
+        runs = texts.mapInArrow(_runs_at(parts), "place long, stand_in long, run long")
         common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
         shared = stored(runs.join(common.hint("shuffle_hash"), "stand_in"))
         firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
         found.append(shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", "run"))
         varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
         divided.append(stored(firsts.join(varied, "stand_in").select(F.col("first").alias("place"), "run")))
-        texts = placed.join(_listed(divided, "runs"), "place").select("place", "text", "runs")
-    known = stored(_listed(divided, "runs").join(_listed(found, "earlier"), "place", "full"))
+    known = stored(_listed(divided, "runs").join(_listed(found, "earlier"), "place", "right"))
     left = placed.join(known, "place", "left").select("place", "text", "runs", "earlier").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(last)))
