@@ -9,7 +9,9 @@ out most other pairs before that: two sets differ in at least as many shingles a
 
 A group of many near copies would meet in all its pairs. So each posting list first links its
 classes to the one most like the others; only classes which that leaves in different components are then compared
-with each other. Nothing that could join two components is left out.
+with each other. Documents that fill in one template, but differ too much to be duplicates, still crowd the same
+lists. The classes of such lists meet by their rarest shingles instead, which similar sets must share.
+Nothing that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ BITS = 1024
 """Bits of a set's bitmap; each says whether an odd number of its shingles fall on it."""
 ROW_CELLS = 1 << 19
 """Cells of row keys that say which texts may be wanted; at most so many numbers are broadcast."""
+CROWD = 100
+"""A posting list with more classes outside its largest component is crowded."""
 
 SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -189,22 +193,66 @@ def _to_leaders(labelled: DataFrame) -> DataFrame:
                   F.col("node"), F.col("_lead.node"))
 
 
-def _across(labelled: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """From each list: the pairs of classes in different components that agree enough.
+def _open(labelled: DataFrame) -> DataFrame:
+    """The postings of lists with several components, each with its list's largest component
+    (``main``) and how many classes are outside it (``outside``)."""
+    sizes = labelled.groupBy("key", "component").count()
+    lists = sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("_most"), F.sum("count").alias("_all")).select(
+        "key", F.col("_most.component").alias("main"), (F.col("_all") - F.col("_most.count")).alias("outside"))
+    return labelled.join(lists.where("outside > 0"), "key")
+
+
+def _across(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """From each open list: the pairs of classes in different components that agree enough.
 
     The classes outside the list's largest component meet all others, so that no time goes into
     pairs within it. Sketches are compared as the classes meet.
     """
-    sizes = labelled.groupBy("key", "component").count()
-    largest = (sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("_most"), F.count(F.lit(1)).alias("_n"))
-               .where("_n > 1").select("key", F.col("_most.component").alias("_main")))
-    open_ = labelled.join(largest, "key").join(classes.select("node", "sketch"), "node")
-    few = open_.where("component != _main").select(
+    open_ = postings.join(classes.select("node", "sketch"), "node")
+    few = open_.where("component != main").select(
         F.col("key").alias("_key"), F.col("node").alias("_x"), F.col("component").alias("_cx"), F.col("sketch").alias("_sx"))
     meet = (F.col("key") == F.col("_key")) & (F.col("_cx") != F.col("component")) & _alike("_sx", "sketch", percent)
     return _pairs(few.join(open_, meet), F.col("_x"), F.col("node"))
 
 
+def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node``, ``n`` (the size of its set), ``shingle`` and ``first`` for the rarest shingles of each text.
+
+    Take two sets with a similarity of at least ``percent``, and one order of all shingles. Then one of
+    the rows marked ``first`` of the smaller set has the same shingle as some row of the larger.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            for part in blocks(texts):
+                sets = shingle_sets(texts[part], width)
+                nodes = np.repeat(np.asarray(batch.column(0))[part], [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], names=["node", "shingle"])
+
+    found = texts.select("node", "text").mapInArrow(shingles, "node long, shingle long")
+    counted = found.join(found.groupBy("shingle").count(), "shingle")
+    own = Window.partitionBy("node")
+    ranked = counted.select("node", "shingle", F.count(F.lit(1)).over(own).alias("n"),
+                            F.row_number().over(own.orderBy("count", "shingle")).alias("rank"))
+    in_larger = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
+    in_smaller = F.expr(f"n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")
+    return ranked.where(F.col("rank") <= in_larger).select("node", "n", "shingle", (F.col("rank") <= in_smaller).alias("first"))
+
+
+def _by_shingles(crowded: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of crowded classes (node, component, outer) in different components that may be similar.
+
+    One of each pair is ``outer``: outside the largest component of some list.
+    """
+    rows = cut_lineage(_rarest_shingles(texts, width, percent).join(crowded, "node"))
+    larger = rows.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "component", "outer")))
+    meet = (F.struct("n", "node") < F.struct("_n", "_node")) & (F.col("component") != F.col("_component"))
+    smaller = rows.where("first")
+    met = [x.join(y, "shingle").where(meet) for x, y in (
+        (smaller.where("outer"), larger), (smaller.where("not outer"), larger.where("_outer")))]
+    return _pairs(met[0].union(met[1]), F.col("node"), F.col("_node"))
+
+
 def _pairs(rows: DataFrame, x: Column, y: Column) -> DataFrame:
     return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
@@ -227,15 +275,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = postings.groupBy("key").count().where("count > 1").select("key")
     postings = cut_lineage(postings.join(shared, "key"))
 
+    def texts(nodes: DataFrame) -> DataFrame:
+        return _texts_of(cut_lineage(classes.join(nodes, "node").select("node", "row_key")), docs)
+
     def linked(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = cut_lineage(classes.join(nodes, "node").select("node", "row_key"))
-        return cut_lineage(_confirmed(pairs, _texts_of(wanted, docs), width, percent))
+        return cut_lineage(_confirmed(pairs, texts(nodes), width, percent))
 
     met = cut_lineage(_agreeing(_to_leaders(_labelled(postings, None)), classes, percent))
     links = linked(met)
-    rest = _across(_labelled(postings, components(links)), classes, percent).join(met, ["a", "b"], "left_anti")
-    known = components(links.union(linked(cut_lineage(rest))))
+    left = cut_lineage(_open(_labelled(postings, components(links))))
+    rest = _across(left.where(F.col("outside") <= CROWD), classes, percent)
+    crowded = cut_lineage(left.where(F.col("outside") > CROWD).groupBy("node", "component").agg(
+        F.max(F.col("component") != F.col("main")).alias("outer")))
+    if not crowded.isEmpty():
+        alike = _agreeing(_by_shingles(crowded, texts(crowded.select("node")), width, percent), classes, percent)
+        rest = rest.union(alike).distinct()
+    known = components(links.union(linked(cut_lineage(rest.join(met, ["a", "b"], "left_anti")))))
 
     grouped = sketches.drop("signature", "bits").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))

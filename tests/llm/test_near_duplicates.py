@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+from attrition.llm import near_duplicates as module
 from attrition.llm.near_duplicates import components, near_duplicates, without_near_duplicates
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -53,6 +54,43 @@ def test_same_as_all_pairs(spark, sf_small, make_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def filled_templates(n):
+    """Made-up letters of one template, similarity about 0.7; every tenth has a near copy."""
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(100)]
+    rows = []
+    for i in range(n):
+        words = template + [f"own{i}x{j}" for j in range(20)]
+        rows.append((2 * i, " ".join(words)))
+        if i % 10 == 0:
+            words[rng.randrange(100)] = "changed"
+            rows.append((2 * i + 1, " ".join(words)))
+    return rows
+
+
+def test_crowded_lists_lose_no_link(spark, sf_small, make_docs, monkeypatch):
+    monkeypatch.setattr(module, "CROWD", 2)
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").union(make_docs(odd_rows() + filled_templates(60)))
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    got = near_duplicates(docs, width=4).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == plain(rows, 4)
+
+
+def test_templates_meet_in_few_pairs(make_docs, monkeypatch):
+    met = []
+    by_shingles = module._by_shingles
+
+    def counted(*args):
+        pairs = by_shingles(*args)
+        met.append(pairs.count())
+        return pairs
+    monkeypatch.setattr(module, "_by_shingles", counted)
+    rows = filled_templates(400)
+    groups = {r.doc_id: r.component_id for r in near_duplicates(make_docs(rows), width=4).collect()}
+    assert groups == {doc: doc - doc % 2 for doc, _ in rows}
+    assert met and met[0] <= len(rows)
+
+
 def test_one_of_each_group_stays(make_docs):
     docs = make_docs([(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "A b c d e f g"), (3, None), (4, ""), (None, "x y"), (5, "x y")])
     kept = without_near_duplicates(docs.selectExpr("*", "1 AS row_key", "1 AS component"))
