@@ -216,7 +216,7 @@ def _across(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node``, ``n`` (the size of its set), ``shingle`` and ``first`` for the rarest shingles of each text.
+    """``node``, ``n`` (the size of its set), ``shingle``, ``rank`` and ``first`` for the rarest shingles of each text.
 
     Take two sets with a similarity of at least ``percent``, and one order of all shingles. Then one of
     the rows marked ``first`` of the smaller set has the same shingle as some row of the larger.
@@ -236,17 +236,20 @@ def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
                             F.row_number().over(own.orderBy("count", "shingle")).alias("rank"))
     in_larger = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
     in_smaller = F.expr(f"n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")
-    return ranked.where(F.col("rank") <= in_larger).select("node", "n", "shingle", (F.col("rank") <= in_smaller).alias("first"))
+    return ranked.where(F.col("rank") <= in_larger).select("node", "n", "shingle", "rank", (F.col("rank") <= in_smaller).alias("first"))
 
 
 def _by_shingles(crowded: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of crowded classes (node, component, outer) in different components that may be similar.
 
-    One of each pair is ``outer``: outside the largest component of some list.
+    One of each pair is ``outer``: outside the largest component of some list. The first shingle that two sets
+    share says how many they can share at most: those that follow it in the set with fewer left.
     """
     rows = cut_lineage(_rarest_shingles(texts, width, percent).join(crowded, "node"))
-    larger = rows.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "component", "outer")))
-    meet = (F.struct("n", "node") < F.struct("_n", "_node")) & (F.col("component") != F.col("_component"))
+    larger = rows.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "rank", "component", "outer")))
+    most = F.least(F.col("n") - F.col("rank"), F.col("_n") - F.col("_rank")) + 1
+    meet = ((F.struct("n", "node") < F.struct("_n", "_node")) & (F.col("component") != F.col("_component"))
+            & ((100 + percent) * most >= percent * (F.col("n") + F.col("_n"))))
     smaller = rows.where("first")
     met = [x.join(y, "shingle").where(meet) for x, y in (
         (smaller.where("outer"), larger), (smaller.where("not outer"), larger.where("_outer")))]
