@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -123,8 +124,8 @@ def _runs_at(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 keys = keys[order]
                 new = order[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
                 yield pa.RecordBatch.from_pydict({
-                    "place": places[rows[new]], "stand_in": runs.stand_ins[new].view(np.int64),
-                    "run": runs.whole[new].view(np.int64)})
+                    "stand_in": runs.stand_ins[new].view(np.int64), "run": runs.whole[new].view(np.int64),
+                    "place": places[rows[new]]})
     return task
 
 
@@ -186,9 +187,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def _listed(runs: list[DataFrame], name: str) -> DataFrame:
-    """The runs of each place, as a list that its own text bounds."""
-    return reduce(DataFrame.union, runs).groupBy("place").agg(F.collect_set("run").alias(name))
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is to do for each (stand_in, run, place), sorted and with equal stand-ins together.
+
+    A place has an ``earlier`` one with the same run, or it is the first with it and other runs have the
+    same stand-in. Rows that are neither go. The last run of a batch is held until its next one is known.
+    """
+    held, alike = [np.zeros(0, np.int64)] * 3, np.zeros(0, bool)
+    for batch in chain(batches, [None]):
+        stand_ins, runs, places = held if batch is None else [
+            np.concatenate([first, np.asarray(column)]) for first, column in zip(held, batch.columns)]
+        if not len(runs):
+            continue
+        starts = np.flatnonzero(np.append(True, (stand_ins[1:] != stand_ins[:-1]) | (runs[1:] != runs[:-1])))
+        first = np.repeat(places[starts], np.diff(np.append(starts, len(runs))))
+        same = stand_ins[starts[1:]] == stand_ins[starts[:-1]]
+        before = np.concatenate([alike if len(alike) else [False], same])
+        varied = starts[before | np.append(same, False)]
+        held, alike = [column[starts[-1:]] for column in (stand_ins, runs, first)], before[-1:]
+        if batch is not None:
+            varied = varied[varied < starts[-1]]
+        repeated = np.flatnonzero(places > first)
+        chosen = np.concatenate([repeated, varied])
+        yield pa.RecordBatch.from_pydict({
+            "place": places[chosen], "run": runs[chosen], "earlier": np.arange(len(chosen)) < len(repeated)})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -200,20 +222,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("place"), "text")
-    found, divided = [], []
+    compared = []
     texts = placed.select("place", F.array(F.col("text").cast("binary")).alias("texts"))
     for level, parts in enumerate(PARTS):
         if level:
-            texts = stored(texts.join(_listed(divided[-1:], "runs"), "place").select("place", "texts", "runs").mapInArrow(
+            divided = compared[-1].where("not earlier").groupBy("place").agg(F.collect_set("run").alias("runs"))
+            texts = stored(texts.join(divided, "place").select("place", "texts", "runs").mapInArrow(
                 _bytes_of(PARTS[level - 1]), "place long, texts array<binary>"))
-        runs = texts.mapInArrow(_runs_at(parts), "place long, stand_in long, run long")
-        common = runs.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
-        shared = stored(runs.join(common.hint("shuffle_hash"), "stand_in"))
-        firsts = stored(shared.groupBy("stand_in", "run").agg(F.min("place").alias("first")))
-        found.append(shared.join(firsts, ["stand_in", "run"]).where("place > first").select("place", "run"))
-        varied = firsts.groupBy("stand_in").agg(F.count("*").alias("n")).where("n > 1").select("stand_in")
-        divided.append(stored(firsts.join(varied, "stand_in").select(F.col("first").alias("place"), "run")))
-    known = stored(_listed(divided, "runs").join(_listed(found, "earlier"), "place", "right"))
+        # All that a stand-in decides is read off its sorted runs, so they are shuffled once.
+        runs = texts.mapInArrow(_runs_at(parts), "stand_in long, run long, place long")
+        compared.append(stored(runs.repartition("stand_in").sortWithinPartitions("stand_in", "run", "place").mapInArrow(
+            _compared, "place long, run long, earlier boolean")))
+    # Lists of a place's runs are bounded by its own text.
+    known = stored(reduce(DataFrame.union, compared).groupBy("place").agg(
+        F.collect_set(F.when(~F.col("earlier"), F.col("run"))).alias("runs"),
+        F.collect_set(F.when(F.col("earlier"), F.col("run"))).alias("earlier")).where(F.size("earlier") > 0))
     left = placed.join(known, "place", "left").select("place", "text", "runs", "earlier").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(last)))

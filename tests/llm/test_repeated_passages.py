@@ -1,6 +1,8 @@
 import hashlib
 
-from attrition.llm.repeated_passages import remove_repeats
+import pyarrow as pa
+
+from attrition.llm.repeated_passages import _compared, remove_repeats
 
 
 def plain(rows):
@@ -33,3 +35,14 @@ def test_same_as_comparing_all_strings(spark, sf_small, make_docs):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == plain(
         [(r.doc_id, r.text) for r in docs.collect()])
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_runs_compared_in_one_pass_however_they_are_cut():
+    rows = [(1, 5, 3), (2, 7, 1), (2, 7, 4), (2, 7, 4), (2, 8, 2), (2, 9, 2), (2, 9, 6), (3, 7, 9), (4, 1, 1), (4, 1, 2), (5, 1, 1), (5, 2, 1)]
+    expected = {(4, 7, True), (6, 9, True), (2, 1, True), (1, 7, False), (2, 8, False), (2, 9, False), (1, 1, False), (1, 2, False)}
+    for size in (1, 2, 3, 5, len(rows)):
+        batches = [pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows[i:i + size])], names=["stand_in", "run", "place"])
+                   for i in range(0, len(rows), size)]
+        got = [tuple(row.values()) for batch in _compared(iter(batches)) for row in batch.to_pylist()]
+        assert set(got) == expected and len(got) == len(expected) + 1
+    assert not list(_compared(iter([])))
