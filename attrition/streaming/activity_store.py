@@ -64,8 +64,8 @@ class ActivityStore:
         def mine(name: str) -> DataFrame:
             return self.state[name].of(members, buckets)
 
-        usage = mine("usage_instants").groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
-        visits = mine("visit_instants").groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
+        usage = self.state["usage_instants"].instants_of(members, buckets)
+        visits = self.state["visit_instants"].instants_of(members, buckets)
         titles = mine("title_rows").groupBy("member_id", "title").agg(F.sum("_rows").alias("_rows"))
         counts = titles.groupBy("member_id").agg(
             F.coalesce(F.sum(F.when(F.col("title").isNotNull(), F.col("_rows"))), F.lit(0))

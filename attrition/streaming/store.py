@@ -101,6 +101,15 @@ class BatchState:
         stored = self.spark.read.schema(self._schema).option("basePath", self.root).parquet(f"{self.root}/_batch=*")
         return stored.where(F.col("_bucket").isin(buckets)).drop("_bucket", "_batch").join(members, self.key, "left_semi")
 
+    def instants_of(self, members: DataFrame, buckets: list[int]) -> DataFrame:
+        """The rows of :meth:`of` as ``(key, timestamp, _c)``, with the counts ``_c`` of all batches added up.
+
+        The lookup of members may bring all instants of one into a task. They are dealt out again by
+        instant, or that task would also hold them for every later step.
+        """
+        rows = self.of(members, buckets).repartition(self.key, "timestamp")
+        return rows.groupBy(self.key, "timestamp").agg(F.sum("_c").alias("_c"))
+
 
 def fingerprint(tables: dict[str, DataFrame]) -> str:
     """A content key for a batch: row counts and order-free row hashes per table."""

@@ -37,7 +37,7 @@ class UsageGapState:
         buckets = [row[0] for row in touched.select(bucket_of(["member_id"])).distinct().collect()]
         if not buckets:
             return
-        merged = self.instants.of(touched, buckets).groupBy("member_id", "timestamp").agg(F.sum("_c").alias("_c"))
+        merged = self.instants.instants_of(touched, buckets)
         self.results.upsert(gaps.gap_statistics_from_instants(merged, prefix="usage"), key)
 
     def table(self) -> DataFrame | None:

@@ -13,7 +13,7 @@ from attrition.sources.ingest import ingest_member_tables_to
 from attrition.sources.tables import MemberTables, read_member_tables
 from attrition.streaming.activity_store import ActivityStore
 from attrition.streaming.claims_stream import run_claim_count_stream, streaming_claim_code_counts
-from attrition.streaming.store import BUCKETS, KeyedTable
+from attrition.streaming.store import BUCKETS, BatchState, KeyedTable, bucket_of
 from attrition.streaming.usage_stream import run_usage_gap_stream, streaming_usage_gap_stats
 
 
@@ -130,3 +130,21 @@ def test_ingest_quarantines_bad_rows(spark, tmp_path):
     again = {r["table_name"]: r for r in ingest_member_tables_to(spark, str(src), out).collect()}
     assert again == summary
     assert spark.read.parquet(f"{out}/quarantine").count() == 4
+
+
+def test_instants_of_one_member_do_not_meet_in_one_task(spark, tmp_path):
+    state = BatchState(spark, str(tmp_path / "state"))
+    rows = spark.range(1000).select(F.lit(7).cast("long").alias("member_id"), F.timestamp_seconds("id").alias("timestamp"),
+                                    F.lit(1).cast("long").alias("_c"))
+    for batch in ("first", "second"):
+        state.write(rows, batch)
+    members = rows.select("member_id").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = state.instants_of(members, [members.select(bucket_of(["member_id"])).first()[0]])
+        sizes = merged.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("_c").alias("c")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r.n for r in sizes) == 1000 and sum(r.c for r in sizes) == 2000
+    assert max(r.n for r in sizes) < 500
