@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from attrition.functions.columns import seeded_hash_hex
 from attrition.operators.ranking import fraction_count, global_rank
+from attrition.session import cut_lineage
 
 
 def sample_cut(universe: DataFrame, percent: int = 90, seed: int = 42,
@@ -21,8 +22,9 @@ def sample_cut(universe: DataFrame, percent: int = 90, seed: int = 42,
     """Scalar columns (hash, id) of the last sampled member; null when none is sampled."""
     keyed = universe.select(key, seeded_hash_hex(key, seed).alias("_h"))
     ranked = global_rank(keyed, [F.col("_h").asc(), F.col(key).asc()], "_rank")
-    k = universe.agg(fraction_count(F.count(F.lit(1)), percent)).scalar()
-    last = ranked.where(F.col("_rank") == k)
+    k = ranked.agg(fraction_count(F.count(F.lit(1)), percent)).scalar()
+    # Every plan that splits a table reads this row, so it must not lead back to the event tables.
+    last = cut_lineage(ranked.where(F.col("_rank") == k).select("_h", key))
     return last.select("_h").scalar(), last.select(key).scalar()
 
 

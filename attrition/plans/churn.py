@@ -17,9 +17,10 @@ from attrition.operators import embeddings as emb
 from attrition.operators import metrics, targeting
 from attrition.operators.model import RankerSettings, score, train_ranker
 from attrition.operators.ranking import global_rank, top_fraction
+from attrition.operators.split import in_sample
 from attrition.plans import standin
 from attrition.plans.activity import vocabularies_of
-from attrition.plans.features import (DEFAULT_COMPONENTS, FeatureModel, basis_df, fit_basis,
+from attrition.plans.features import (DEFAULT_COMPONENTS, FeatureModel, as_vectors, basis_df, fit_basis,
                                       fit_features, projected_texts, text_vector_rows)
 from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MemberTables, read_member_tables, read_text_vectors
@@ -162,22 +163,19 @@ def train_ranker_to(spark: SparkSession, base: str, model_dir: str) -> DataFrame
 
 def validation_fit(tables: MemberTables, vectors: DataFrame,
                    settings: RankerSettings = RankerSettings()) -> tuple[FittedRanker, DataFrame]:
-    """The ranker fitted on the larger side, and :func:`validation_scores`."""
+    """The ranker fitted on the larger side, and :func:`validation_scores`.
+
+    All rows of a member are on its side, so the features of both sides are built in one go. Only what is
+    fitted must come from the larger side alone.
+    """
     split, cut = standin.member_split_of(tables)
-    parts = standin.split_tables_of(tables, cut)
-
-    def side_tables(name: str) -> MemberTables:
-        return MemberTables(*(parts[t].where(F.col("split") == name).drop("split")
-                              for t in ("app_usage", "web_visits", "claims", "churn_labels")))
-
-    train_t, valid_t = side_tables("train"), side_tables("validation")
-    fitted, table = fit_ranker(train_t, vectors, settings)
-    keep = ["member_id", "churn", "score"]
-    scored = (score(fitted.model, table, keep[:2]).withColumn("split", F.lit("train"))
-              .unionByName(fitted.score(valid_t, vectors).select(keep).withColumn("split", F.lit("validation"))))
-    out = scored.where(F.col("churn").isNotNull()).select(
-        "member_id", "split", F.col("churn").cast("int"), "score")
-    return fitted, cut_lineage(out)
+    larger = MemberTables(*(rows.where(in_sample(cut)) for _, rows in tables.items()))
+    features = fit_features(larger, vectors)
+    rows = features.sparse_rows(tables, vectors).where(F.col("churn").isNotNull()).join(split, "member_id", "left")
+    members = as_vectors(rows.withColumn("split", F.coalesce("split", F.lit("validation"))))
+    model = train_ranker(members.where("split = 'train'"), None, "churn", settings)
+    scored = score(model, members, ["member_id", "split", "churn"])
+    return FittedRanker(features, model), cut_lineage(scored.withColumn("churn", F.col("churn").cast("int")))
 
 
 def validation_scores(tables: MemberTables, vectors: DataFrame,

@@ -15,7 +15,7 @@ from attrition.operators import metrics, targeting
 from attrition.operators.ranking import fraction_count, global_rank, rank_and_running_sums, top_fraction
 from attrition.operators.split import sample_cut, side
 from attrition.plans.activity import member_universe_of
-from attrition.session import work_dir
+from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MEMBER_TABLES, MemberTables, read_member_tables, read_named
 from attrition.sources.writers import write_ranked_csv, write_table
 
@@ -305,7 +305,7 @@ FROM churn_labels
 def member_split_of(tables: MemberTables, percent: int = SPLIT_PERCENT,
                     seed: int = SEED) -> tuple[DataFrame, tuple]:
     """(member_id, split) for every member of the universe or the labels, and the cut."""
-    universe = member_universe_of(tables)
+    universe = cut_lineage(member_universe_of(tables))
     cut = sample_cut(universe, percent, seed)
     ids = universe.withColumn("_u", F.lit(True)).join(
         tables.churn_labels.select("member_id").distinct(), "member_id", "full")

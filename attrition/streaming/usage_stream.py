@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from attrition.operators import gaps
 from attrition.session import cut_lineage, work_dir

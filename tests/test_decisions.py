@@ -4,10 +4,12 @@ import pytest
 from attrition.operators.metrics import threshold_curve
 from attrition.operators.model import RankerSettings
 from attrition.operators.targeting import contact_outcome
-from attrition.plans.churn import train_ranker_to
+from attrition.plans.churn import train_ranker_to, validation_fit
 from attrition.plans.decisions import choose_score_threshold_to, outreach_uplift_of
 from attrition.plans.engagement import content_exposure_report_of, url_section
+from attrition.plans.features import FeatureModel
 from attrition.plans.new_members import score_records_to
+from attrition.plans.standin import member_split_of
 from attrition.sources.tables import MemberTables, read_member_tables, read_text_vectors
 
 
@@ -101,3 +103,14 @@ def test_stored_model_scores_members_alone_as_together(spark, sf_small, tmp_path
     alone = score_records_to(records.where(records.record.startswith(f"{one},")), f"{tmp_path}/model", vectors, f"{tmp_path}/one")
     assert {r.member_id: r.score for r in alone.collect()}[one] == rows[one].score
     assert spark.read.parquet(f"{tmp_path}/all/quarantine").count() > 0
+
+
+def test_features_of_both_sides_are_built_once(spark, sf_small, monkeypatch):
+    built, sparse_rows = [], FeatureModel.sparse_rows
+    monkeypatch.setattr(FeatureModel, "sparse_rows", lambda *args: built.append(args) or sparse_rows(*args))
+    tables = read_member_tables(spark, sf_small)
+    _, scored = validation_fit(tables, read_text_vectors(spark, sf_small), RankerSettings(trees=2))
+    labelled = tables.churn_labels.where("churn IS NOT NULL").join(member_split_of(tables)[0], "member_id")
+    assert len(built) == 1
+    assert sorted(map(tuple, scored.select("member_id", "split", "churn").collect())) == sorted(
+        map(tuple, labelled.select("member_id", "split", "churn").collect()))
