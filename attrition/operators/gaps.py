@@ -11,7 +11,9 @@ here puts all of one member's events into one task:
 3. The first instant of each bucket takes its gap from the last instant of the
    member's previous non-empty bucket, found by a window over the small table of
    bucket summaries (one row per member and bucket).
-4. Per-member statistics use mergeable built-in aggregates (count, mean, central
+4. Statistics need buckets only for members with many events. Any other member has one window, so
+   its gaps lie together when they are aggregated.
+5. Per-member statistics use mergeable built-in aggregates (count, mean, central
    moments, min, max, and ``percentile`` with a frequency for the exact median),
    so partial aggregation happens before the shuffle by member. The zero gaps of
    repeated instants are folded into the moments analytically. ``percentile`` holds a
@@ -22,7 +24,7 @@ here puts all of one member's events into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import (bias_corrected_kurt, bias_corrected_skew,
@@ -30,6 +32,7 @@ from attrition.functions.columns import (bias_corrected_kurt, bias_corrected_ske
 
 STAT_NAMES = ("mean", "median", "min", "max", "skew", "kurt")
 DEFAULT_BUCKET_SECONDS = 3600
+BUSY_EVENTS = 100_000
 _ZERO_CHUNK = 4096
 
 
@@ -42,10 +45,13 @@ def instants(events: DataFrame, key: str = "member_id", ts: str = "timestamp") -
     return events.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_c"))
 
 
+def _bucket(ts: str, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(int(bucket_seconds) * 1_000_000))
+
+
 def _bucketed(inst: DataFrame, key: str, ts: str, bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
     """Add the in-bucket previous instant, and the per-bucket boundary table."""
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    inst = inst.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / width))
+    inst = inst.withColumn("_b", _bucket(ts, bucket_seconds))
     w = Window.partitionBy(key, "_b").orderBy(ts)
     inst = inst.withColumn("_prev", F.when(F.col(ts).isNotNull(), F.lag(ts).over(w)))
     # No filter on ts here: it would be pushed below the instant aggregation and
@@ -75,15 +81,29 @@ def instant_gaps(inst: DataFrame, key: str = "member_id", ts: str = "timestamp",
     return inner.unionByName(firsts), inst
 
 
-def _stat_rows(inst: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
-    """Rows ``(key, g, w, is_gap)`` whose weighted multiset is the member's gaps."""
-    inst, bounds = _bucketed(inst, key, ts, bucket_seconds)
-    zeros = F.when(F.col(ts).isNotNull(), F.col("_c") - 1).otherwise(F.lit(0)).cast("long")
-    gap = seconds_between(F.col("_prev"), F.col(ts))
-    inner = inst.select(key, F.explode(F.array(
-        F.struct(gap.alias("g"), F.lit(1).cast("long").alias("w"), F.lit(True).alias("is_gap")),
-        F.struct(F.lit(0.0).alias("g"), zeros.alias("w"), F.lit(False).alias("is_gap")),
-    )).alias("e")).select(key, "e.*")
+def busy_keys(events: DataFrame, key: str = "member_id", limit: int = BUSY_EVENTS) -> DataFrame:
+    """``(key, _busy)`` for each key with more than ``limit`` rows; at most one for every ``limit`` rows."""
+    return events.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(
+        key, F.lit(True).alias("_busy"))
+
+
+def _stat_rows(inst: DataFrame, busy: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
+    """Rows ``(key, g, w, is_gap)`` whose weighted multiset is the member's gaps.
+
+    Every instant gives a row, so that every member has one; ``g`` is null where the window has no earlier
+    instant. Members outside ``busy`` have one window each. Only the others need buckets and their edges.
+    """
+    def row(gap: Column, weight: Column, is_gap: bool) -> Column:
+        return F.struct(gap.alias("g"), weight.cast("long").alias("w"), F.lit(is_gap).alias("is_gap"))
+
+    bucket = F.when(F.col("_busy"), _bucket(ts, bucket_seconds)).otherwise(F.lit(0))
+    placed = inst.join(F.broadcast(busy), key, "left").withColumn("_b", bucket)
+    previous = F.lag(ts).over(Window.partitionBy(key, "_b").orderBy(ts))
+    gap = row(seconds_between(previous, F.col(ts)), F.lit(1), True)
+    repeats = F.when(F.col(ts).isNotNull(), F.col("_c") - 1).otherwise(F.lit(0))
+    entries = F.when(repeats > 0, F.array(gap, row(F.lit(0.0), repeats, False))).otherwise(F.array(gap))
+    inner = placed.select(key, entries.alias("e")).select(key, F.inline("e"))
+    _, bounds = _bucketed(inst.join(F.broadcast(busy), key, "left_semi"), key, ts, bucket_seconds)
     edge = (bounds.where(F.col("_prev_last").isNotNull())
             .select(key, seconds_between(F.col("_prev_last"), F.col("_first")).alias("g"),
                     F.lit(1).cast("long").alias("w"), F.lit(True).alias("is_gap")))
@@ -139,24 +159,30 @@ def _summarise(rows: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def gap_statistics_from_instants(inst: DataFrame, key: str = "member_id",
                                  ts: str = "timestamp", prefix: str = "usage",
-                                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Six gap statistics per member from an instant-count table ``(key, ts, _c)``."""
-    return _summarise(_stat_rows(inst, key, ts, bucket_seconds), key, prefix)
+                                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                                 busy: DataFrame | None = None) -> DataFrame:
+    """Six gap statistics per member from an instant-count table ``(key, ts, _c)``.
+
+    ``busy`` names the members whose instants are spread over buckets, by default those of :func:`busy_keys`.
+    """
+    busy = busy_keys(inst, key) if busy is None else busy
+    return _summarise(_stat_rows(inst, busy, key, ts, bucket_seconds), key, prefix)
 
 
 def gap_statistics(events: DataFrame, key: str = "member_id", ts: str = "timestamp",
                    prefix: str = "usage",
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   busy_events: int = BUSY_EVENTS) -> DataFrame:
     """Mean, median, min, max, skewness and kurtosis of the gaps per member.
 
     One row per member present in ``events`` (also when every timestamp is null).
     Gaps are seconds between consecutive non-null timestamps in time order; equal
     timestamps give gaps of 0. Skewness and kurtosis are bias-corrected sample
     statistics, 0 below 3 and 4 gaps and for constant gaps. Fewer than two
-    timestamps give six zeros.
+    timestamps give six zeros. Only members with more than ``busy_events`` rows are spread over buckets.
     """
     inst = instants(events.select(key, ts), key, ts)
-    return gap_statistics_from_instants(inst, key, ts, prefix, bucket_seconds)
+    return gap_statistics_from_instants(inst, key, ts, prefix, bucket_seconds, busy_keys(events, key, busy_events))
 
 
 def _expand_zeros(df: DataFrame, key: str, ts: str, count_col: str) -> DataFrame:

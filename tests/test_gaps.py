@@ -57,6 +57,21 @@ def test_bucket_width_does_not_change_results(spark, bucket):
     np.testing.assert_allclose(got.values, ref.values, atol=1e-9)
 
 
+@pytest.mark.parametrize("busy", [0, 3])
+def test_busy_members_get_the_same_results_from_buckets(spark, busy):
+    ref, got = (gaps.gap_statistics(_events(spark), bucket_seconds=100, busy_events=limit).toPandas().set_index(
+        "member_id").sort_index() for limit in (1000, busy))
+    np.testing.assert_allclose(got.values, ref.values, atol=1e-9)
+
+
+def test_only_busy_members_are_spread_over_buckets(spark):
+    inst, busy = gaps.instants(_events(spark)), gaps.busy_keys(_events(spark), limit=6)
+    assert [r.member_id for r in busy.collect()] == [1]
+    rows = gaps._stat_rows(inst, busy, "member_id", "timestamp", 1).groupBy("member_id").count().collect()
+    # A row for each instant, and for member 1 the five edges between its buckets.
+    assert {r.member_id: r["count"] for r in rows} == {1: 7 + 5, 2: 4, 3: 3, 4: 6, 5: 3, 6: 2, 7: 1, 8: 1}
+
+
 def test_busy_member_matches_pandas(spark):
     rng = np.random.default_rng(7)
     # Made-up events: one busy member with bursts and repeats, plus a few quiet ones.
