@@ -7,6 +7,7 @@ import pytest
 from attrition.operators.drift import column_drift
 from attrition.operators.metrics import roc_auc_by
 from attrition.operators.model import RankerSettings
+from attrition.plans import features
 from attrition.plans.features import FEATURE_GROUPS, as_vectors, fit_features
 from attrition.plans.text_vectors import merge_vectors, refresh_text_vectors_to
 from attrition.plans.tuning import cross_validate, fold_bases, member_folds, select_feature_groups_of
@@ -69,6 +70,20 @@ def test_cross_validation_scores_each_fold(spark, sf_small):
     assert all(r.auc is None or 0 <= r.auc <= 1 for r in rows)
 
 
+def test_models_share_one_pass_and_keep_their_rows(spark, sf_small, monkeypatch):
+    tables, vectors = read_member_tables(spark, sf_small), read_text_vectors(spark, sf_small)
+    models = [fit_features(tables, vectors, 3), fit_features(tables, vectors, 5)]
+    alone = [{r.member_id: r.features.toArray() for r in model.vectors(tables, vectors).collect()} for model in models]
+    passes, parts = [], features.member_parts
+    monkeypatch.setattr(features, "member_parts", lambda *args: passes.append(args) or parts(*args))
+    for rows, expected in zip(features.sparse_rows_of(models, tables, vectors), alone):
+        got = {r.member_id: r.features.toArray() for r in as_vectors(rows).collect()}
+        assert got.keys() == expected.keys()
+        for member, values in got.items():
+            np.testing.assert_allclose(values, expected[member], rtol=1e-9, atol=1e-9)
+    assert len(passes) == 1
+
+
 def test_left_out_features_are_zero(spark, sf_small):
     tables, vectors = read_member_tables(spark, sf_small), read_text_vectors(spark, sf_small)
     model = fit_features(tables, vectors, 3)
