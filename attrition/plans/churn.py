@@ -168,10 +168,21 @@ def validation_fit(tables: MemberTables, vectors: DataFrame,
     All rows of a member are on its side, so the features of both sides are built in one go. Only what is
     fitted must come from the larger side alone.
     """
+    split, features = larger_side_features(tables, vectors)
+    return fit_larger_side(features, features.sparse_rows(tables, vectors), split, settings)
+
+
+def larger_side_features(tables: MemberTables, vectors: DataFrame) -> tuple[DataFrame, FeatureModel]:
+    """The side of each member, and the feature model fitted on the larger side."""
     split, cut = standin.member_split_of(tables)
     larger = MemberTables(*(rows.where(in_sample(cut)) for _, rows in tables.items()))
-    features = fit_features(larger, vectors)
-    rows = features.sparse_rows(tables, vectors).where(F.col("churn").isNotNull()).join(split, "member_id", "left")
+    return split, fit_features(larger, vectors)
+
+
+def fit_larger_side(features: FeatureModel, sparse: DataFrame, split: DataFrame,
+                    settings: RankerSettings = RankerSettings()) -> tuple[FittedRanker, DataFrame]:
+    """:func:`validation_fit` on the ``sparse`` rows that ``features`` gives for both sides."""
+    rows = sparse.where(F.col("churn").isNotNull()).join(split, "member_id", "left")
     members = as_vectors(rows.withColumn("split", F.coalesce("split", F.lit("validation"))))
     model = train_ranker(members.where("split = 'train'"), None, "churn", settings)
     scored = score(model, members, ["member_id", "split", "churn"])
@@ -211,7 +222,11 @@ def validation_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def choose_outreach_share(spark: SparkSession, base: str) -> DataFrame:
     """Cost of contacting 50 shares of the validation ranking at five cost ratios."""
-    scored = validation_scores(read_member_tables(spark, base), read_text_vectors(spark, base))
+    return outreach_shares(validation_scores(read_member_tables(spark, base), read_text_vectors(spark, base)))
+
+
+def outreach_shares(scored: DataFrame) -> DataFrame:
+    """:func:`choose_outreach_share` from the scores of a validation run."""
     valid = scored.where(F.col("split") == "validation")
     ranked = global_rank(valid, [F.col("score").desc(), F.col("member_id").asc()], "rank")
     return targeting.mark_best(targeting.cost_curve(ranked))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from attrition.operators import metrics, targeting
 from attrition.operators.model import RankerSettings, score, train_ranker
 from attrition.operators.ranking import global_rank
-from attrition.plans.churn import choose_outreach_share, score_test, validation_fit
-from attrition.plans.features import fit_features
+from attrition.plans.churn import (FittedRanker, fit_larger_side, larger_side_features, outreach_shares,
+                                   validation_fit)
+from attrition.plans.features import as_vectors, fit_features, sparse_rows_of
 from attrition.session import cut_lineage, work_dir
 from attrition.sources.tables import MemberTables, read_member_tables, read_text_vectors
 from attrition.sources.writers import write_text_lines
@@ -41,8 +42,22 @@ def choose_score_threshold(spark: SparkSession, base: str) -> DataFrame:
 
 def outreach_backtest(spark: SparkSession, base: str) -> DataFrame:
     """For each cost ratio: the share chosen on validation members, and what it reaches and costs on test members."""
-    shares = cut_lineage(choose_outreach_share(spark, base).where("best"))
-    _, scored = score_test(spark, base)
+    return outreach_backtest_of(read_member_tables(spark, base), read_member_tables(spark, base, "test_"),
+                                read_text_vectors(spark, base))
+
+
+def outreach_backtest_of(train: MemberTables, test: MemberTables, vectors: DataFrame,
+                         settings: RankerSettings = RankerSettings()) -> DataFrame:
+    """The shares come from a model of the larger side, the test scores from one of all training members.
+
+    Both models need features of all training members, which are built together.
+    """
+    split, larger = larger_side_features(train, vectors)
+    whole = fit_features(train, vectors)
+    for_shares, for_test = sparse_rows_of([larger, whole], train, vectors)
+    shares = cut_lineage(outreach_shares(fit_larger_side(larger, for_shares, split, settings)[1]).where("best"))
+    model = train_ranker(as_vectors(for_test.where("churn IS NOT NULL")), None, "churn", settings)
+    scored = cut_lineage(FittedRanker(whole, model).score(test, vectors))
     ranked = global_rank(scored, [F.col("score").desc(), F.col("member_id").asc()], "rank")
     return targeting.contact_outcome(ranked, shares)
 

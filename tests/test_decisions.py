@@ -4,8 +4,9 @@ import pytest
 from attrition.operators.metrics import threshold_curve
 from attrition.operators.model import RankerSettings
 from attrition.operators.targeting import contact_outcome
+from attrition.plans import features
 from attrition.plans.churn import train_ranker_to, validation_fit
-from attrition.plans.decisions import choose_score_threshold_to, outreach_uplift_of
+from attrition.plans.decisions import choose_score_threshold_to, outreach_backtest_of, outreach_uplift_of
 from attrition.plans.engagement import content_exposure_report_of, url_section
 from attrition.plans.features import FeatureModel
 from attrition.plans.new_members import score_records_to
@@ -114,3 +115,12 @@ def test_features_of_both_sides_are_built_once(spark, sf_small, monkeypatch):
     assert len(built) == 1
     assert sorted(map(tuple, scored.select("member_id", "split", "churn").collect())) == sorted(
         map(tuple, labelled.select("member_id", "split", "churn").collect()))
+
+
+def test_backtest_reads_the_training_events_once_for_both_models(spark, sf_small, monkeypatch):
+    passes, parts = [], features.member_parts
+    monkeypatch.setattr(features, "member_parts", lambda tables, *args: passes.append(tables) or parts(tables, *args))
+    train, test = read_member_tables(spark, sf_small), read_member_tables(spark, sf_small, "test_")
+    rows = outreach_backtest_of(train, test, read_text_vectors(spark, sf_small), RankerSettings(trees=2)).collect()
+    assert [tables is train for tables in passes] == [True, False]
+    assert len(rows) == 5 and len({r.reached + r.missed for r in rows}) == 1
