@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.hashing import blocks, mixed, shingle_hashes, word_hashes
-from attrition.session import cut_lineage
+from attrition.session import stored
 
 COORDINATES = 64
 MATCHES = 38
@@ -136,7 +136,7 @@ def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     cells = wanted.select(F.pmod("row_key", F.lit(ROW_CELLS)).alias("cell")).distinct()
     keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
     likely = keyed.withColumn("cell", F.pmod("row_key", F.lit(ROW_CELLS))).join(F.broadcast(cells), "cell", "left_semi")
-    return likely.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+    return likely.dropDuplicates(["row_key"]).join(wanted, "row_key").select("node", "text")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -157,21 +157,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.join(left, "a").join(right, "b").select("a", "b", "_a", "_b").mapInArrow(check, "a long, b long")
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    """``df``, stored in fewer partitions.
+
+    For tables that are much smaller than the documents: starting their many small tasks would take
+    longer than the work. The partitions still grow in number with those of the session.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, partitions // 8)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is linked with over any path.
 
     Each step takes the least component among the neighbours and then that component's own
     component, which halves the distances. Nodes without links are not listed.
     """
-    both = cut_lineage(links.union(links.select("b", "a")).distinct())
-    known = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_near"))
-                        .select("node", F.least("node", "_near").alias("component")))
+    both = _packed(links.union(links.select("b", "a")).distinct())
+    known = _packed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_near"))
+                    .select("node", F.least("node", "_near").alias("component")))
     while True:
         near = (both.join(known.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("_near")))
         closer = known.join(near, "node").select("node", F.col("component").alias("_old"), F.least("component", "_near").alias("_via"))
         via = known.select(F.col("node").alias("_via"), F.col("component").alias("_next"))
-        moved = cut_lineage(closer.join(via, "_via").select("node", "_old", F.least("_via", "_next").alias("component")))
+        moved = _packed(closer.join(via, "_via").select("node", "_old", F.least("_via", "_next").alias("component")))
         known = moved.select("node", "component")
         if moved.where("component < _old").isEmpty():
             return known
@@ -245,7 +255,7 @@ def _by_shingles(crowded: DataFrame, texts: DataFrame, width: int, percent: int)
     One of each pair is ``outer``: outside the largest component of some list. The first shingle that two sets
     share says how many they can share at most: those that follow it in the set with fewer left.
     """
-    rows = cut_lineage(_rarest_shingles(texts, width, percent).join(crowded, "node"))
+    rows = _packed(_rarest_shingles(texts, width, percent).join(crowded, "node"))
     larger = rows.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "rank", "component", "outer")))
     most = F.least(F.col("n") - F.col("rank"), F.col("_n") - F.col("_rank")) + 1
     meet = ((F.struct("n", "node") < F.struct("_n", "_node")) & (F.col("component") != F.col("_component"))
@@ -269,32 +279,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``n_shingles``, ``component_id`` (the least doc_id that links reach, its own included),
     ``kept`` (whether that is its own), ``row_key`` (a hash of doc_id and text) and ``component``.
     """
-    sketches = cut_lineage(_sketched(docs, width))
-    named = sketches.where("node is not null")
-    row_keys = named.groupBy("node").agg(F.min("row_key").alias("row_key"))
-    classes = cut_lineage(named.join(row_keys, ["node", "row_key"]).dropDuplicates(["node"])
-                          .select("node", "row_key", F.struct("n_shingles", "signature", "bits").alias("sketch")))
+    sketches = stored(_sketched(docs, width))
+    classes = stored(sketches.where("node is not null").dropDuplicates(["node"])
+                     .select("node", "row_key", F.struct("n_shingles", "signature", "bits").alias("sketch")))
     postings = _postings(classes)
     shared = postings.groupBy("key").count().where("count > 1").select("key")
-    postings = cut_lineage(postings.join(shared, "key"))
+    postings = stored(postings.join(shared, "key"))
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return _texts_of(cut_lineage(classes.join(nodes, "node").select("node", "row_key")), docs)
+        return _texts_of(_packed(classes.join(nodes, "node").select("node", "row_key")), docs)
 
     def linked(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return cut_lineage(_confirmed(pairs, texts(nodes), width, percent))
+        return _packed(_confirmed(pairs, texts(nodes), width, percent))
 
-    met = cut_lineage(_agreeing(_to_leaders(_labelled(postings, None)), classes, percent))
+    met = _packed(_agreeing(_to_leaders(_labelled(postings, None)), classes, percent))
     links = linked(met)
-    left = cut_lineage(_open(_labelled(postings, components(links))))
+    left = stored(_open(_labelled(postings, components(links))))
     rest = _across(left.where(F.col("outside") <= CROWD), classes, percent)
-    crowded = cut_lineage(left.where(F.col("outside") > CROWD).groupBy("node", "component").agg(
+    crowded = _packed(left.where(F.col("outside") > CROWD).groupBy("node", "component").agg(
         F.max(F.col("component") != F.col("main")).alias("outer")))
     if not crowded.isEmpty():
-        alike = _agreeing(_by_shingles(crowded, texts(crowded.select("node")), width, percent), classes, percent)
+        alike = _agreeing(_by_shingles(crowded, _packed(texts(crowded.select("node"))), width, percent), classes, percent)
         rest = rest.union(alike).distinct()
-    known = components(links.union(linked(cut_lineage(rest.join(met, ["a", "b"], "left_anti")))))
+    known = components(links.union(linked(_packed(rest.join(met, ["a", "b"], "left_anti")))))
 
     grouped = sketches.drop("signature", "bits").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))

@@ -103,3 +103,14 @@ def test_components_of_long_paths(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
     assert found == dict.fromkeys(range(101), 0) | {200: 200, 300: 200}
+
+
+def test_components_are_stored_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        found = components(spark.createDataFrame([(i, i + 1) for i in range(0, 400, 2)], "a long, b long"))
+        assert found.rdd.getNumPartitions() <= 8
+        assert {r.node: r.component for r in found.collect()} == {i: i - i % 2 for i in range(400)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
