@@ -19,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,12 @@ class WordEncoder:
         return out, np.diff(np.append(0, before[marks] + 1))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 # --- shards ------------------------------------------------------------------------------
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -243,7 +250,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        encoder, files = WordEncoder(tokenizer), None
+        encoder, files = word_encoder(tokenizer), None
         keys, known, lengths = [], [], []
         for batch in batches:
             if files is None:

@@ -2,10 +2,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from attrition.llm.token_shards import Shard, WordEncoder, build_index, index_numbers, read_shards, write_shards
+from attrition.llm.token_shards import (Shard, WordEncoder, build_index, index_numbers, read_shards, word_encoder,
+                                         write_shards)
 
 ODD = ["", None, " ", "a  b", "a \n b\n\nc\td ", "x y   z  w", "it's, don't! 'tis", "\n", "a\nb", "end  ", "  start",
        "see <|endoftext|> and x<|endoftext|>. y", "é ñ, “q” ß.", "1,234.5 a.b", "!", "a\x1c b\x85 c", "word\n  next"]
@@ -73,3 +75,15 @@ def test_large_pieces_hold_whole_documents(path, spark, make_docs, tmp_path, mon
     for shard in map(Shard, [r.path for r in shards.collect()]):
         want = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(shard.index["keys"]))]
         assert shard.checksums().tolist() == want
+
+
+def test_workers_keep_their_words(path, spark, make_docs, tmp_path):
+    docs = make_docs([(n, f"word{n} again") for n in range(40)])
+    write_shards(docs, str(tmp_path / "shards"), path).collect()
+
+    def loaded(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"encoders": [word_encoder.cache_info().currsize]})
+
+    later = spark.range(0, 8, 1, 4).mapInArrow(loaded, "encoders long").collect()
+    assert any(r.encoders for r in later)
